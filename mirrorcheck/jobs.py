@@ -19,7 +19,10 @@ from mirrorcheck.operators import cells as ops
 from mirrorcheck.operators import pairs as P
 from mirrorcheck.operators import reports as R
 from mirrorcheck.operators.counts import count_rows
+from mirrorcheck.plans import accounts as A
+from mirrorcheck.plans import runs as RUNS
 from mirrorcheck.plans import verify as V
+from mirrorcheck.sources import accounts
 from mirrorcheck.sources import cells as cellsrc
 from mirrorcheck.sources.inputs import Inputs
 from mirrorcheck.session import fresh_path
@@ -243,3 +246,79 @@ def quick_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def render_key_column(df: DataFrame) -> DataFrame:
     return df.withColumn("key_text", render_bytes("row_key"))
+
+
+# ---------------------------------------------------------------- typed accounts
+
+
+def _account_cells(i: Inputs) -> tuple[DataFrame, DataFrame]:
+    return accounts.to_cells(i.raw("account_src")), accounts.to_cells(i.raw("account_rep"))
+
+
+def melt_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The source account table as versioned cells."""
+    return accounts.to_cells(Inputs(spark, root).raw("account_src"))
+
+
+def quarantine_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Account rows on either side that have no version time."""
+    i = Inputs(spark, root)
+    return accounts.quarantine_rows(i.raw("account_src"), i.raw("account_rep"))
+
+
+def verify_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Reconcile the account table with its replica copy: one row of counts."""
+    return A.verify_accounts(*_account_cells(Inputs(spark, root)))
+
+
+def diff_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Differing columns of every source account against the replica copy."""
+    return A.diff_accounts(*_account_cells(Inputs(spark, root)))
+
+
+def account_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Source accounts per verdict and reason."""
+    return A.account_reason_counts(*_account_cells(Inputs(spark, root)))
+
+
+def latest_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every source account, column by column."""
+    return accounts.current_state(accounts.to_cells(Inputs(spark, root).raw("account_src")))
+
+
+# ---------------------------------------------------------------- submitted commands
+
+
+def parse_verify_args(spark: SparkSession, root: str) -> DataFrame:
+    """Each verification command line parsed as the tool parses it."""
+    return RUNS.parse_verify_args(Inputs(spark, root).runs)
+
+
+def parse_count_args(spark: SparkSession, root: str) -> DataFrame:
+    """The table each row-count command line names."""
+    return RUNS.parse_count_args(Inputs(spark, root).runs)
+
+
+def preflight_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each verification command may start, and why not."""
+    i = Inputs(spark, root)
+    return RUNS.preflight_runs(i.runs, i.peers, i.catalog).select("run_id", "status", "peer_id", "table_name")
+
+
+def verify_replication(spark: SparkSession, root: str) -> DataFrame:
+    """Every accepted verification command run: counts per run."""
+    i = Inputs(spark, root)
+    return RUNS.verify_runs(i.src(), i.rep_all(), i.runs, i.peers, i.catalog)
+
+
+def verify_runs_scoped(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted commands re-run with their filters applied to the replica too."""
+    i = Inputs(spark, root)
+    return RUNS.verify_runs(i.src(), i.rep_all(), i.runs, i.peers, i.catalog, scope_replica=True)
+
+
+def quick_count_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every row-count command run: exact rows of the named table."""
+    i = Inputs(spark, root)
+    return RUNS.quick_count_rows(i.raw("src_cells").select("table_name", "row_key", "family", "ts", "value")
+                                 .transform(lambda d: cellsrc.valid_cells(d, i.catalog)), i.runs, i.catalog)
