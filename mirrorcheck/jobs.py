@@ -18,8 +18,12 @@ from mirrorcheck.functions.render import render_bytes
 from mirrorcheck.operators import cells as ops
 from mirrorcheck.operators import pairs as P
 from mirrorcheck.operators import reports as R
-from mirrorcheck.operators.counts import count_rows
+from mirrorcheck.functions.keys import key_sample
+from mirrorcheck.operators.counts import approx_count_rows as approx_rows
+from mirrorcheck.operators.counts import count_rows, verdict_count_aggs
 from mirrorcheck.plans import accounts as A
+from mirrorcheck.plans import breakdowns as B
+from mirrorcheck.plans import health as H
 from mirrorcheck.plans import runs as RUNS
 from mirrorcheck.plans import verify as V
 from mirrorcheck.sources import accounts
@@ -322,3 +326,147 @@ def quick_count_rows(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return RUNS.quick_count_rows(i.raw("src_cells").select("table_name", "row_key", "family", "ts", "value")
                                  .transform(lambda d: cellsrc.valid_cells(d, i.catalog)), i.runs, i.catalog)
+
+
+# ---------------------------------------------------------------- breakdowns
+
+# Hourly windows of November 2026 (UTC): 720 hours from 2026-11-01 00:00.
+MONTH_START_MS = 1793491200000
+MONTH_HOURS = 720
+# Key range of the range job, as bytes: keys from "20" up to, not including, "40".
+RANGE_START_ROW = b"20"
+RANGE_STOP_ROW = b"40"
+# Writes at or after this moment (2026-12-01 00:00 UTC) came after the source was read.
+SOURCE_READ_MS = 1796083200000
+# Share of source rows kept by the sampled verification.
+SAMPLE_FRACTION = 0.1
+
+
+def hourly_verdict_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict counts per table and hour of November 2026, both sides cut."""
+    i = Inputs(spark, root)
+    return B.hourly_verdict_counts(i.src(), i.rep(), MONTH_START_MS, MONTH_HOURS)
+
+
+def family_verdict_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict counts per catalog family, both sides cut to the family."""
+    i = Inputs(spark, root)
+    return B.family_verdict_counts(i.src(), i.rep(), i.catalog)
+
+
+def prefix_verdict_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict counts per table and two-byte key prefix."""
+    return B.prefix_verdict_counts(classify_rows(spark, root))
+
+
+def peer_verdict_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict counts of every source table against every registered peer."""
+    i = Inputs(spark, root)
+    return B.peer_verdict_counts(i.src(), i.rep_all(), i.peers)
+
+
+def verify_key_range(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict counts per table over source keys in ["20", "40")."""
+    i = Inputs(spark, root)
+    return B.verify_key_range(i.src(), i.rep(), RANGE_START_ROW, RANGE_STOP_ROW)
+
+
+def prefix_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct keys per table and key prefix on the source and the replica."""
+    i = Inputs(spark, root)
+    return B.prefix_row_counts(i.src(), i.rep())
+
+
+def compare_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct keys per catalog table on the source and on every peer."""
+    i = Inputs(spark, root)
+    return B.compare_row_counts(i.src(), i.rep_all(), i.catalog, i.peers)
+
+
+# ---------------------------------------------------------------- health and statistics
+
+
+def missing_rows_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Missing rows per table and UTC day of their newest source write."""
+    i = Inputs(spark, root)
+    return H.missing_rows_by_day(H.missing_with_newest(i.src(), i.rep()))
+
+
+def approx_count_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct source rows per table (HyperLogLog++, 1% error)."""
+    return approx_rows(Inputs(spark, root).src())
+
+
+def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 lag of stale columns per table."""
+    i = Inputs(spark, root)
+    return H.approx_lag_quantiles(i.src(), i.rep())
+
+
+def stale_lag_stats(spark: SparkSession, root: str) -> DataFrame:
+    """How far behind the replica is on columns where it is older."""
+    i = Inputs(spark, root)
+    return H.stale_lag_stats(i.src(), i.rep())
+
+
+def sampled_verdict_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict counts on a tenth of the source rows, scaled up."""
+    i = Inputs(spark, root)
+    keep = key_sample(SAMPLE_FRACTION)
+    counts = V.verify_pairs(i.src().where(keep), i.rep().where(keep)).groupBy("table_name").agg(*verdict_count_aggs())
+    out = B.source_tables(i.src()).join(counts, "table_name", "left")
+    return out.select(
+        "table_name",
+        *[(F.coalesce(F.col(c), F.lit(0)) / F.lit(SAMPLE_FRACTION)).alias(f"est_{c}") for c in B.COUNTS],
+    )
+
+
+def table_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Newest write on each side of every catalog table."""
+    i = Inputs(spark, root)
+    return H.table_freshness(i.src(), i.rep(), i.tables())
+
+
+def replication_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Per table, the time before which every newest source value is replicated."""
+    i = Inputs(spark, root)
+    return H.replication_watermark(i.src(), cellsrc.distinct_cells(i.rep()))
+
+
+def post_cutover_writes(spark: SparkSession, root: str) -> DataFrame:
+    """Replica writes received after the source was read, per catalog table."""
+    i = Inputs(spark, root)
+    return H.post_cutover_writes(cellsrc.distinct_cells(i.rep()), i.tables(), SOURCE_READ_MS)
+
+
+def widest_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The ten widest source rows per table."""
+    return H.widest_rows(Inputs(spark, root).src())
+
+
+def hot_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The ten columns per table with the most stored versions."""
+    return H.hot_columns(Inputs(spark, root).src_distinct())
+
+
+def differing_key_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Key buckets whose newest contents differ between source and replica."""
+    i = Inputs(spark, root)
+    return H.differing_key_buckets(i.src(), i.rep())
+
+
+def family_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, stored versions and newest cells per catalog family."""
+    i = Inputs(spark, root)
+    return H.family_row_counts(i.src(), i.src_distinct(), i.catalog)
+
+
+def missing_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Stored source versions, not just newest ones, absent from the replica."""
+    i = Inputs(spark, root)
+    return H.missing_versions(i.src_distinct(), cellsrc.distinct_cells(i.rep()))
+
+
+def conflict_text_forms(spark: SparkSession, root: str) -> DataFrame:
+    """Value conflicts caused only by Unicode form or stray white space."""
+    return H.conflict_text_forms(diff_cells(spark, root))
