@@ -24,12 +24,15 @@ from mirrorcheck.operators.counts import count_rows, verdict_count_aggs
 from mirrorcheck.plans import accounts as A
 from mirrorcheck.plans import breakdowns as B
 from mirrorcheck.plans import health as H
+from mirrorcheck.plans import reverify as RV
 from mirrorcheck.plans import runs as RUNS
 from mirrorcheck.plans import verify as V
 from mirrorcheck.sources import accounts
 from mirrorcheck.sources import cells as cellsrc
 from mirrorcheck.sources.inputs import Inputs
 from mirrorcheck.session import fresh_path
+from mirrorcheck.sources.store import bounded_values
+from mirrorcheck.streaming import incremental as S
 
 ROW = list(ops.ROW)
 CELL_KEY = [*ROW, "family", "qualifier"]
@@ -470,3 +473,89 @@ def missing_versions(spark: SparkSession, root: str) -> DataFrame:
 def conflict_text_forms(spark: SparkSession, root: str) -> DataFrame:
     """Value conflicts caused only by Unicode form or stray white space."""
     return H.conflict_text_forms(diff_cells(spark, root))
+
+
+# ---------------------------------------------------------------- reports and re-checks
+
+
+def verify_replication_report(spark: SparkSession, root: str) -> DataFrame:
+    """Verify every catalog table against peer 1 and write the non-good rows.
+
+    The report goes to a fresh folder under the work folder, partitioned by
+    verdict; the counts come from the same pass that writes it.
+    """
+    i = Inputs(spark, root)
+    classified = V.verify_table(i.src(), i.rep(), keep_cells=True)
+    tables = bounded_values(i.catalog, "table_name")
+    path = fresh_path(spark, "verify-report")
+    counts = R.write_report(classified, path, groups=tables)
+    report = spark.read.schema(R.report_rows(classified).schema).parquet(path)
+    written = report.groupBy("table_name").agg(F.count(F.lit(1)).alias("report_rows"))
+    rows = [(t, *counts[t]) for t in tables]
+    observed = spark.createDataFrame(rows, "table_name string, good_rows bigint, bad_rows bigint, updated_rows bigint")
+    return observed.join(written, "table_name", "left").select(
+        "table_name", "good_rows", "bad_rows", "updated_rows",
+        F.coalesce("report_rows", F.lit(0).cast("bigint")).alias("report_rows"),
+    )
+
+
+def reverify_nongood(spark: SparkSession, root: str) -> DataFrame:
+    """Re-check rows found bad or updated once the replica has caught up.
+
+    The first pass compares the source with the replica as it stood when
+    the source was read (its versions written before that moment); the
+    second compares only the non-good rows with the replica as it is now.
+    """
+    i = Inputs(spark, root)
+    rep_then = i.rep().where(F.col("ts") < SOURCE_READ_MS)
+    return RV.reverify_nongood(i.src(), rep_then, i.rep())
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+
+def _validator(i: Inputs):
+    return lambda batch: cellsrc.valid_cells(batch, i.catalog)
+
+
+def _replica_stream(spark: SparkSession, root: str, peer_id: str = "1") -> DataFrame:
+    raw = spark.read.parquet(f"{root}/rep_cells.parquet")
+    stream = S.read_cell_stream(spark, root, raw.schema, files="rep_cells.parquet")
+    return stream.where(F.col("peer_id") == peer_id).select(*cellsrc.CELL_COLUMNS)
+
+
+def _source_stream(spark: SparkSession, root: str) -> DataFrame:
+    raw = spark.read.parquet(f"{root}/src_cells.parquet")
+    return S.read_cell_stream(spark, root, raw.schema, files="src_cells.parquet")
+
+
+def stream_latest_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Newest source versions maintained from a stream of cell versions."""
+    i = Inputs(spark, root)
+    return S.stream_latest_cells(spark, _source_stream(spark, root), fresh_path(spark, "stream-latest"), _validator(i))
+
+
+def stream_missing_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Source rows the replica still lacks while replica cells stream in."""
+    i = Inputs(spark, root)
+    return S.stream_missing_rows(
+        spark, ops.latest_cells(i.src()), _replica_stream(spark, root), fresh_path(spark, "stream-missing"), _validator(i)
+    )
+
+
+def stream_verify_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-table verdict counts kept current as source cells stream in."""
+    i = Inputs(spark, root)
+    verdicts = S.stream_verify(
+        spark, _source_stream(spark, root), ops.latest_cells(i.rep()), fresh_path(spark, "stream-verify"), _validator(i)
+    )
+    return verdicts.groupBy("table_name").agg(*verdict_count_aggs())
+
+
+def upsert_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """A stored verdict table merged batch by batch from both sides' cells."""
+    i = Inputs(spark, root)
+    both = _source_stream(spark, root).select(*cellsrc.CELL_COLUMNS).withColumn("side", F.lit("source")).unionByName(
+        _replica_stream(spark, root).withColumn("side", F.lit("replica"))
+    )
+    return S.stream_verify(spark, both, None, fresh_path(spark, "upsert-verdicts"), _validator(i))
