@@ -20,12 +20,16 @@ from mirrorcheck.operators.counts import count_rows, verdict_count_aggs
 from mirrorcheck.operators.pairs import pairs_from_cells, with_verdict
 from mirrorcheck.sources.store import bounded_values, literal_array
 
-ZERO = F.lit(0).cast("bigint")
+
+
+def zero():
+    """A BIGINT 0 literal (built when used, once a session exists)."""
+    return F.lit(0).cast("bigint")
 COUNTS = ("good_rows", "bad_rows", "updated_rows")
 
 
 def _zero_fill(grid: DataFrame, counts: DataFrame, on: Sequence[str], cols: Sequence[str] = COUNTS) -> DataFrame:
-    return grid.join(counts, list(on), "left").select(*on, *[F.coalesce(c, ZERO).alias(c) for c in cols])
+    return grid.join(counts, list(on), "left").select(*on, *[F.coalesce(c, zero()).alias(c) for c in cols])
 
 
 def grouped_verdicts(src: DataFrame, rep: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -97,7 +101,7 @@ def peer_verdict_counts(src: DataFrame, rep_all: DataFrame, peers: DataFrame) ->
     peer_ids = bounded_values(peers, "peer_id")
     grid = totals.select("table_name", "_rows", F.explode(literal_array(peer_ids)).alias("peer_id"))
     j = grid.join(per_peer, ["table_name", "peer_id"], "left")
-    good, bad = F.coalesce("good_rows", ZERO), F.coalesce("bad_rows", ZERO)
+    good, bad = F.coalesce("good_rows", zero()), F.coalesce("bad_rows", zero())
     return j.select(
         "table_name", "peer_id", good.alias("good_rows"), bad.alias("bad_rows"), (F.col("_rows") - good - bad).alias("updated_rows")
     )
@@ -125,8 +129,8 @@ def prefix_row_counts(src: DataFrame, rep: DataFrame, n: int = 2) -> DataFrame:
     j = s.withColumnRenamed("row_count", "source_rows").join(
         r.withColumnRenamed("row_count", "replica_rows"), ["table_name", "prefix"], "full"
     )
-    return j.select("table_name", "prefix", F.coalesce("source_rows", ZERO).alias("source_rows"),
-                    F.coalesce("replica_rows", ZERO).alias("replica_rows"))
+    return j.select("table_name", "prefix", F.coalesce("source_rows", zero()).alias("source_rows"),
+                    F.coalesce("replica_rows", zero()).alias("replica_rows"))
 
 
 def compare_row_counts(src: DataFrame, rep_all: DataFrame, catalog: DataFrame, peers: DataFrame) -> DataFrame:
@@ -136,5 +140,5 @@ def compare_row_counts(src: DataFrame, rep_all: DataFrame, catalog: DataFrame, p
     peer_ids = bounded_values(peers, "peer_id")
     grid = catalog.select("table_name").distinct().select("table_name", F.explode(literal_array(peer_ids)).alias("peer_id"))
     j = grid.join(s, "table_name", "left").join(r, ["table_name", "peer_id"], "left")
-    sr, rr = F.coalesce("source_rows", ZERO), F.coalesce("replica_rows", ZERO)
+    sr, rr = F.coalesce("source_rows", zero()), F.coalesce("replica_rows", zero())
     return j.select("table_name", "peer_id", sr.alias("source_rows"), rr.alias("replica_rows"), (rr - sr).alias("difference"))
