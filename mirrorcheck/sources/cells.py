@@ -33,6 +33,7 @@ def valid_cells(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         cells.where(F.col("ts").isNotNull() & F.col("value").isNotNull())
         .join(fams, ["table_name", "family"], "left_semi")
+        .select(*cells.columns)
     )
 
 
