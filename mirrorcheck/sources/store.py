@@ -16,14 +16,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+# Outcome of earlier size checks, per application and plan: the same catalog
+# is checked once, not once per job that joins it.
+_checked: dict[tuple[str, int, int], bool] = {}
+
+
 def small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The check runs a count over the small side only.  A side that turns out
-    larger is returned unmarked, so Spark plans a shuffle join instead.
+    The check runs a count over the small side only (at most ``max_rows + 1``
+    rows are counted).  A side that turns out larger is returned unmarked,
+    so Spark plans a shuffle join instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df
 
 
 def bounded_values(df: DataFrame, column: str, max_rows: int = SMALL_TABLE_ROWS) -> list:
