@@ -42,8 +42,10 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         planes = []
-        for digit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            bits = (ids >> digit & 1).astype(bool)
+        top = int(ids.max(initial=0))
+        ids = ids.astype(np.min_scalar_type(top))
+        for digit in reversed(range(max(1, top.bit_length()))):
+            bits = (ids & ids.dtype.type(1 << digit)) != 0
             packed = np.zeros(len(ids) // 64 + 1, np.uint64)
             packed.view(np.uint8)[: -(-len(ids) // 8)] = np.packbits(bits, bitorder="little")
             planes.append(packed)
@@ -93,12 +95,12 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, put together from the last plane up."""
-        ids = np.zeros(self.size, np.int32)
+        ids = np.zeros(self.size, np.uint32)
         for level in reversed(range(len(self.planes))):
             bits = np.unpackbits(self.planes[level].view(np.uint8), count=self.size, bitorder="little").view(bool)
             upper = np.empty_like(ids)
             upper[np.flatnonzero(~bits)] = ids[: self.zeros[level]]
-            upper[np.flatnonzero(bits)] = ids[self.zeros[level] :] | 1 << len(self.planes) - 1 - level
+            upper[np.flatnonzero(bits)] = ids[self.zeros[level] :] | np.uint32(1 << len(self.planes) - 1 - level)
             ids = upper
         return ids
 
@@ -134,27 +136,34 @@ _SOLID = _INK.copy()
 _SOLID[0xC3:0xE0] = True
 
 
+#: How the byte-level tokenizers spell bytes: printable ones as themselves, the others as characters from 256 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SPELLED = dict(zip((b for b in range(256) if b not in _PRINTED), range(256, 512)))
+
+
 class UnitEncoder:
     """Encode whole texts, but equal words only once.
 
     Texts are cut where the byte-level BPE tokenizers' pattern always ends a match, so the
-    parts have the same tokens alone as together.
+    parts have the same tokens alone as together.  Up to ``most`` parts stay known.
     """
 
-    def __init__(self, tokenizer: str, most: int = 3_000_000):
+    def __init__(self, tokenizer: str, most: int = 2_000_000):
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
         self.tokenizer.encode_special_tokens = True
         self.clear()
 
     def clear(self) -> None:
-        self.keys, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
+        #: Sorted hashes of known parts with their numbers, in runs that at least halve in length.
+        self.runs: list[tuple[np.ndarray, np.ndarray]] = []
+        self.first, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int32)
+        self.ids = np.zeros(0, np.uint32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all documents, and their number in each."""
         if not len(data):
-            return np.zeros(0, np.int32), np.zeros(len(offsets) - 1, np.int64)
-        before = np.concatenate(([32, 32], data[:-1]))
+            return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
+        before = np.concatenate(([32, 32], data[:-1])).astype(np.uint8)
         last, lead = before[1:], before[:-1]
         accented = (last >= 128) & (lead >= 0xC3) & (lead < 0xE0)
         letter = _LETTER[last] | (last >= 128) & (lead == 0xC3) & (last != 0x97) & (last != 0xB7)
@@ -168,28 +177,48 @@ class UnitEncoder:
         ends = np.append(starts[1:], len(data))
         keys, where, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         at = self._known(keys, data, starts[where], ends[where])
-        size = self.size[at]
-        ids = self.ids[ragged(self.first[at][which], size[which])]
+        size = self.size[at].astype(np.int64)
+        ids = self.ids[ragged(self.first[at][which].astype(np.int64), size[which])]
         return ids, sums(size[which], np.diff(np.searchsorted(starts, offsets)))
 
     def _known(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Where each part's tokens are kept, after encoding those that are new."""
-        at = np.searchsorted(self.keys, keys)
-        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys) if len(self.keys) else np.arange(len(keys))
+        """The numbers of the parts with these ascending hashes, after encoding those that are new."""
+        if len(self.size) + len(keys) > self.most:
+            self.clear()
+        numbers = np.full(len(keys), -1)
+        for known, number in self.runs:
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            numbers = np.where(known[at] == keys, number[at], numbers)
+        new = np.flatnonzero(numbers < 0)
         if len(new):
-            if len(self.keys) + len(new) > self.most and len(self.keys):
-                self.clear()
-                return self._known(keys, data, starts, ends)
-            text = data.tobytes()
-            found = [x.ids for x in self.tokenizer.encode_batch([text[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())], add_special_tokens=False)]
-            size = np.array(list(map(len, found)))
-            order = np.argsort(np.concatenate((self.keys, keys[new])), kind="stable")
-            self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(size) - size))[order]
-            self.ids = np.concatenate((self.ids, np.fromiter((i for x in found for i in x), np.int32)))
-            self.size = np.concatenate((self.size, size))[order]
-            self.keys = np.concatenate((self.keys, keys[new]))[order]
-            at = np.searchsorted(self.keys, keys)
-        return at
+            found = self._tokens([data[a:b].tobytes() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+            size = np.array(list(map(len, found)), np.int32)
+            numbers[new] = len(self.size) + np.arange(len(new))
+            self.first = np.concatenate((self.first, (len(self.ids) + np.cumsum(size) - size).astype(np.uint32)))
+            self.size = np.concatenate((self.size, size))
+            self.ids = np.concatenate((self.ids, np.fromiter((i for x in found for i in x), np.uint32)))
+            self.runs.append((keys[new], numbers[new].astype(np.int32)))
+            while len(self.runs) > 1 and len(self.runs[-1][0]) * 2 > len(self.runs[-2][0]):
+                merged, number = (np.concatenate(x) for x in zip(*(self.runs.pop() for _ in range(2))))
+                order = np.argsort(merged)
+                self.runs.append((merged[order], number[order]))
+        return numbers
+
+    def _tokens(self, parts: list[bytes]) -> list[list[int]]:
+        """Tokens of each part; a single word goes straight to the tokenizer's merges, as its pattern would find just that."""
+        merge, out, rest = self.tokenizer.model.tokenize, [], []
+        for number, part in enumerate(parts):
+            if part.removeprefix(b" ").decode().isalpha():
+                spelled = part.decode().replace(" ", chr(_SPELLED[32])) if part.isascii() else part.decode("latin-1").translate(_SPELLED)
+                out.append([token.id for token in merge(spelled)])
+            else:
+                out.append([])
+                rest.append(number)
+        for first in range(0, len(rest), 2000):
+            some = rest[first : first + 2000]
+            for number, found in zip(some, self.tokenizer.encode_batch([parts[n].decode() for n in some], add_special_tokens=False)):
+                out[number] = found.ids
+        return out
 
 
 _encoders: dict[str, UnitEncoder] = {}
