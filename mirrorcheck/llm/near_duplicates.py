@@ -11,11 +11,10 @@ chunk in turn.  Pairs that share a key are confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import inf
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorcheck.llm.text import LOWER, SPACE, checkpointed, column, hash_spans, mix, ragged, slices, spans, sums
@@ -107,6 +106,59 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.select("a", "b", "one", "other").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, so many that two sets alike by ``percent`` share one at least.
+
+    Any fixed order of all shingles keeps that promise.  The order here is by a
+    table of rough counts, whose size doesn't depend on the data.
+    """
+    slots = 1 << 16
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(slots, np.int64)
+        for batch in batches:
+            for packed in batch.column("shingles"):
+                total += np.bincount(np.frombuffer(packed.as_buffer(), np.uint64).astype(np.int64) & slots - 1, minlength=slots)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["slot", "n"])
+
+    counts = np.zeros(slots, np.int64)
+    for row in sets.select("shingles").mapInArrow(tally, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
+        counts[row.slot] = row.n
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sizes = [np.zeros(0, np.int64)], []
+            for packed in batch.column("shingles"):
+                values = np.frombuffer(packed.as_buffer(), np.uint64).astype(np.int64)
+                order = np.lexsort((values, counts[values & slots - 1]))
+                found.append(values[order[: len(values) - -(-percent * len(values) // 100) + 1]])
+                sizes.append(len(values))
+            picked = np.array([len(x) for x in found[1:]], np.int64)
+            row = pa.array(np.repeat(np.arange(len(picked)), picked))
+            place, size = ragged(np.zeros_like(picked), picked), np.repeat(np.array(sizes, np.int64), picked)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), batch.column("id").take(row), batch.column("group").take(row), pa.array(place), pa.array(size)], ["key", "id", "group", "place", "size"])
+
+    kind = dict(sets.dtypes)["id"]
+    return sets.select("id", "group", "shingles").mapInArrow(pick, f"key long, id {kind}, group {kind}, place long, size long")
+
+
+def _across_groups(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that share a rare shingle and may be alike by ``percent``.
+
+    Members of a shingle's largest group are held against those outside it only.  A pair is
+    left out if the shingles from the shared one on are too few for that likeness: before
+    their first shared shingle, two sets have none in common.
+    """
+    largest = rare.groupBy("key").agg(F.mode("group").alias("largest"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    outside = rare.join(largest.select("key", "largest"), "key").where("group != largest")
+    outside = outside.select("key", "largest", *(F.col(c).alias(f"o_{c}") for c in ("id", "group", "place", "size")))
+    alike = (F.col("group") != F.col("o_group")) & ((F.col("group") == F.col("largest")) | (F.col("id") > F.col("o_id")))
+    enough = F.least(F.col("size") - F.col("place"), F.col("o_size") - F.col("o_place")) * (100 + percent) >= (F.col("size") + F.col("o_size")) * percent
+    pairs = rare.join(outside.withColumnRenamed("key", "o_key"), (F.col("key") == F.col("o_key")) & alike & enough)
+    return pairs.select(F.least("id", "o_id").alias("a"), F.greatest("id", "o_id").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the links ``a``, ``b``: each linked ``a`` with ``b``, the smallest id it reaches.
 
@@ -144,9 +196,9 @@ def find_duplicates(docs: DataFrame, key: str = "doc_id", words: int = 5, percen
     kept and share their group; other columns are ignored.  ``key`` must not be null.
 
     Documents with equal sets are one candidate.  All members of a shared key are
-    first held against its smallest.  Those that stay outside that one's group are
-    held against all others in turn, more at a time in each round, until no pair of a shared
-    key is left that could still join two groups.
+    held against its smallest, which settles almost all groups.  Where a key still has
+    several groups, as when many texts quote one long passage, an exact join by rare shingles
+    finds the pairs that are left to join two groups.
     """
     docs = docs.select(F.col(key).alias("id"), column(docs, "text", "string"))
     summaries = checkpointed(_summaries(docs, words))
@@ -168,22 +220,12 @@ def find_duplicates(docs: DataFrame, key: str = "doc_id", words: int = 5, percen
 
     pairs = shared.where("id > lead").select(F.col("lead").alias("a"), F.col("id").alias("b")).distinct()
     groups = components(_confirmed(pairs, sets, percent))
-    open_keys, width = shared.withColumn("done", F.col("lead")), 4
-    while True:
-        group = groups.select(F.col("a").alias("id"), F.col("b").alias("group"))
-        lead = groups.select(F.col("a").alias("lead"), F.col("b").alias("lead_group"))
-        now = open_keys.join(group, "id", "left").join(lead, "lead", "left").withColumn("group", F.coalesce("group", "id")).withColumn("outside", F.col("group") != F.coalesce("lead_group", "lead"))
-        now = now.drop("lead_group")
-        next_ones = now.where("outside AND id > done").withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("id"))).where(F.col("n") <= width)
-        next_ones = checkpointed(next_ones.select("key", F.col("id").alias("a"), F.col("group").alias("a_group")))
-        if next_ones.isEmpty():
-            break
-        pairs = now.where("id > lead").join(next_ones, "key").where("group != a_group").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        links = _confirmed(pairs, sets, percent)
-        groups = components(groups.union(links))
-        done = next_ones.groupBy("key").agg(F.max("a").alias("done"))
-        open_keys = checkpointed(open_keys.drop("done").join(done, "key"))
-        width = min(width * 8, inf)
+    own = groups.select(F.col("a").alias("id"), F.col("b").alias("group"))
+    members = shared.where("id > lead").join(own, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    unsettled = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    unsettled = shared.join(unsettled, "key", "left_semi").select("id").distinct().join(own, "id", "left")
+    rare = _rare_shingles(checkpointed(sets.join(unsettled.withColumn("group", F.coalesce("group", "id")), "id")), percent)
+    groups = components(groups.union(_confirmed(_across_groups(checkpointed(rare), percent), sets, percent)))
 
     reached = filled.join(classes.select("one", "two", "class"), ["one", "two"]).select("id", "class").distinct().join(groups.select(F.col("a").alias("class"), F.col("b").alias("group")), "class", "left")
     reached = reached.select("id", F.coalesce("group", "class").alias("group"))
