@@ -3,13 +3,15 @@
 ``root`` is a folder holding the input tables as ``<name>.parquet``:
 ``src_cells``, ``rep_cells``, ``table_families``, ``peers``,
 ``verify_runs``, ``account_src`` and ``account_rep``.  Replica-side jobs read
-peer ``'1'`` unless they say otherwise.  Jobs that write (reports, stream
-state) put their output in a fresh folder under the session's
-``spark.checkpoint.dir``.
+peer ``'1'`` unless they say otherwise.  Jobs that write take the folder as an
+argument; by default it lies under the session's ``spark.checkpoint.dir``, and
+reports and stream state are found there again by the next run over the same input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +22,18 @@ from mirrorcheck.operators import pairs as P
 from mirrorcheck.operators import reports as R
 from mirrorcheck.functions.keys import key_sample
 from mirrorcheck.operators.counts import approx_count_rows as approx_rows
-from mirrorcheck.operators.counts import count_rows, verdict_count_aggs
+from mirrorcheck.operators.counts import count_rows, fill_groups, verdict_count_aggs
 from mirrorcheck.plans import accounts as A
 from mirrorcheck.plans import breakdowns as B
+from mirrorcheck.plans import copies
 from mirrorcheck.plans import health as H
 from mirrorcheck.plans import reverify as RV
 from mirrorcheck.plans import runs as RUNS
 from mirrorcheck.plans import verify as V
 from mirrorcheck.sources import accounts
 from mirrorcheck.sources import cells as cellsrc
-from mirrorcheck.sources.inputs import Inputs
-from mirrorcheck.session import fresh_path
-from mirrorcheck.sources.store import bounded_values
+from mirrorcheck.sources.inputs import DEFAULT_PEER, Inputs
+from mirrorcheck.session import checkpointed, fresh_path, stable_path
 from mirrorcheck.streaming import incremental as S
 
 ROW = list(ops.ROW)
@@ -59,13 +61,18 @@ def load_replica_cells(spark: SparkSession, root: str) -> DataFrame:
     return cellsrc.load_replica_cells(i.raw("rep_cells"), i.peers, i.catalog)
 
 
-def quarantine_invalid_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Dump rows the store could not hold, written next to the clean cells."""
-    i = Inputs(spark, root)
+def quarantine_invalid_cells(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Dump rows the store could not hold.
+
+    They are written to ``out`` as table ``quarantined``, next to the tables
+    ``source`` and ``replica`` of clean cells.
+    """
+    i, out = Inputs(spark, root), out or fresh_path(spark, "quarantine")
     bad = cellsrc.quarantine_invalid_cells(i.raw("src_cells"), i.raw("rep_cells"), i.catalog)
-    path = fresh_path(spark, "quarantine")
-    bad.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    clean = {"source": i.src(), "replica": cellsrc.replica_cells(i.raw("rep_cells"), i.catalog, None)}
+    for name, cells in {**clean, "quarantined": bad}.items():
+        cells.write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/quarantined")
 
 
 def duplicate_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -88,15 +95,14 @@ def assemble_rows(spark: SparkSession, root: str) -> DataFrame:
     return ops.assemble_rows(ops.latest_cells(Inputs(spark, root).src()))
 
 
-def filter_time_range(spark: SparkSession, root: str) -> DataFrame:
-    """Newest source versions written on 2026-11-30 (UTC)."""
-    src = ops.filter_time_range(Inputs(spark, root).src(), RANGE_START_MS, RANGE_END_MS)
-    return ops.latest_cells(src)
+def filter_time_range(spark: SparkSession, root: str, start_time: int | None = RANGE_START_MS, end_time: int | None = RANGE_END_MS) -> DataFrame:
+    """Newest source versions written in a half-open time range, by default 2026-11-30 (UTC)."""
+    return ops.latest_cells(ops.filter_time_range(Inputs(spark, root).src(), start_time, end_time))
 
 
-def filter_families(spark: SparkSession, root: str) -> DataFrame:
-    """Newest source versions of families ``p`` and ``t``."""
-    return ops.latest_cells(ops.filter_families(Inputs(spark, root).src(), FILTER_FAMILIES))
+def filter_families(spark: SparkSession, root: str, families: Sequence[str] = FILTER_FAMILIES) -> DataFrame:
+    """Newest source versions of some families."""
+    return ops.latest_cells(ops.filter_families(Inputs(spark, root).src(), families))
 
 
 # ---------------------------------------------------------------- verification
@@ -111,10 +117,30 @@ def classify_rows(spark: SparkSession, root: str) -> DataFrame:
     return _pairs(Inputs(spark, root)).select(*ROW, "verdict")
 
 
-def verify_table(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict, name-matched reason and possibly-deleted flag per source row."""
+def verify_table(
+    spark: SparkSession,
+    root: str,
+    *,
+    peer: str = DEFAULT_PEER,
+    table: str | None = None,
+    start_time: int | None = None,
+    end_time: int | None = None,
+    families: Sequence[str] | None = None,
+    scope_replica: bool = False,
+) -> DataFrame:
+    """Verdict, name-matched reason and possibly-deleted flag per source row.
+
+    ``table`` picks one table, else all are verified.  The source is cut to the time
+    range and families, and the replica too with ``scope_replica``.
+    """
     i = Inputs(spark, root)
-    return V.verify_table(i.src(), i.rep())
+    src, rep = (cells if table is None else cells.where(F.col("table_name") == table) for cells in (i.src(), i.rep(peer)))
+    return V.verify_table(src, rep, start_time=start_time, end_time=end_time, families=families, scope_replica=scope_replica)
+
+
+def verify_table_scoped(spark: SparkSession, root: str, start_time: int = RANGE_START_MS) -> DataFrame:
+    """Verify only what was written since ``start_time``, on both sides alike."""
+    return verify_table(spark, root, start_time=start_time, scope_replica=True)
 
 
 def row_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -368,10 +394,10 @@ def peer_verdict_counts(spark: SparkSession, root: str) -> DataFrame:
     return B.peer_verdict_counts(i.src(), i.rep_all(), i.peers)
 
 
-def verify_key_range(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict counts per table over source keys in ["20", "40")."""
+def verify_key_range(spark: SparkSession, root: str, start_row: bytes | None = RANGE_START_ROW, stop_row: bytes | None = RANGE_STOP_ROW) -> DataFrame:
+    """Verdict counts per table over source keys in a half-open range, by default ["20", "40")."""
     i = Inputs(spark, root)
-    return B.verify_key_range(i.src(), i.rep(), RANGE_START_ROW, RANGE_STOP_ROW)
+    return B.verify_key_range(i.src(), i.rep(), start_row, stop_row)
 
 
 def prefix_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -478,37 +504,53 @@ def conflict_text_forms(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports and re-checks
 
 
-def verify_replication_report(spark: SparkSession, root: str) -> DataFrame:
-    """Verify every catalog table against peer 1 and write the non-good rows.
+def verify_replication_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Verify every catalog table against peer 1 and write the non-good rows to ``out``, partitioned by verdict.
 
-    The report goes to a fresh folder under the work folder, partitioned by
-    verdict; the counts come from the same pass that writes it.
+    A rerun replaces the report.  The counts come from the same pass.
     """
     i = Inputs(spark, root)
-    classified = V.verify_table(i.src(), i.rep(), keep_cells=True)
-    tables = bounded_values(i.catalog, "table_name")
-    path = fresh_path(spark, "verify-report")
-    counts = R.write_report(classified, path, groups=tables)
-    report = spark.read.schema(R.report_rows(classified).schema).parquet(path)
-    written = report.groupBy("table_name").agg(F.count(F.lit(1)).alias("report_rows"))
-    rows = [(t, *counts[t]) for t in tables]
-    observed = spark.createDataFrame(rows, "table_name string, good_rows bigint, bad_rows bigint, updated_rows bigint")
-    return observed.join(written, "table_name", "left").select(
-        "table_name", "good_rows", "bad_rows", "updated_rows",
-        F.coalesce("report_rows", F.lit(0).cast("bigint")).alias("report_rows"),
-    )
+    verdicts = R.write_report(V.verify_table(i.src(), i.rep(), keep_cells=True), out or stable_path(spark, "verify-report", root))
+    written = F.count_if(F.col("verdict") != C.GOOD).alias("report_rows")
+    counts = verdicts.groupBy("table_name").agg(*verdict_count_aggs(), written)
+    return fill_groups(i.tables(), counts, ["table_name"], counts.columns[1:])
 
 
 def reverify_nongood(spark: SparkSession, root: str) -> DataFrame:
-    """Re-check rows found bad or updated once the replica has caught up.
+    """Re-check rows found bad or updated against a later dump of the replica."""
+    i = Inputs(spark, root)
+    return RV.reverify_nongood(i.src(), i.rep(), i.rep(dump="rep_cells_later"))
+
+
+# ---------------------------------------------------------------- copies and changes
 
-    The first pass compares the source with the replica as it stood when
-    the source was read (its versions written before that moment); the
-    second compares only the non-good rows with the replica as it is now.
+
+def repair_replica(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring peer 1 up to the source and return its newest cells after that.
+
+    The cells to send are written to ``out``.  Raises if a source row would
+    still be bad or missing.
     """
     i = Inputs(spark, root)
-    rep_then = i.rep().where(F.col("ts") < SOURCE_READ_MS)
-    return RV.reverify_nongood(i.src(), rep_then, i.rep())
+    repaired = checkpointed(copies.repair_replica(i.src(), i.rep()))
+    sent = repaired.where("repaired").select(*cellsrc.CELL_COLUMNS)
+    sent.write.mode("overwrite").parquet(out or stable_path(spark, "repair-cells", root))
+    left = V.verify_table(i.src(), repaired.select(*cellsrc.CELL_COLUMNS)).where((F.col("verdict") == C.BAD) | (F.col("reason") == "MISSING_ROW"))
+    if not left.isEmpty():
+        raise RuntimeError("source rows are still bad or missing after the repair")
+    return repaired
+
+
+def replica_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed on peer 1 between its two dumps, deletions included."""
+    i = Inputs(spark, root)
+    return copies.replica_changes(i.rep(), i.rep(dump="rep_cells_later"))
+
+
+def replica_catchup(spark: SparkSession, root: str) -> DataFrame:
+    """How much of its backlog peer 1 worked off between its two dumps, per column family."""
+    i = Inputs(spark, root)
+    return copies.replica_catchup(i.src(), i.rep(), i.rep(dump="rep_cells_later"), i.catalog)
 
 
 # ---------------------------------------------------------------- incremental and streaming
@@ -518,44 +560,42 @@ def _validator(i: Inputs):
     return lambda batch: cellsrc.valid_cells(batch, i.catalog)
 
 
-def _replica_stream(spark: SparkSession, root: str, peer_id: str = "1") -> DataFrame:
-    raw = spark.read.parquet(f"{root}/rep_cells.parquet")
-    stream = S.read_cell_stream(spark, root, raw.schema, files="rep_cells.parquet")
-    return stream.where(F.col("peer_id") == peer_id).select(*cellsrc.CELL_COLUMNS)
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    # As a glob the path may be one file or a folder of files; a plain path must be a folder.
+    return S.read_cell_stream(spark, f"{path[:-1]}[{path[-1]}]", spark.read.parquet(path).schema)
 
 
-def _source_stream(spark: SparkSession, root: str) -> DataFrame:
-    raw = spark.read.parquet(f"{root}/src_cells.parquet")
-    return S.read_cell_stream(spark, root, raw.schema, files="src_cells.parquet")
+def _replica_stream(spark: SparkSession, root: str, peer_id: str = DEFAULT_PEER) -> DataFrame:
+    return _stream(spark, root, "rep_cells").where(F.col("peer_id") == peer_id).select(*cellsrc.CELL_COLUMNS)
 
 
-def stream_latest_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Newest source versions maintained from a stream of cell versions."""
-    i = Inputs(spark, root)
-    return S.stream_latest_cells(spark, _source_stream(spark, root), fresh_path(spark, "stream-latest"), _validator(i))
+def stream_latest_cells(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Newest source versions maintained from a stream of cell versions.
+
+    ``state`` is the folder of the stream's checkpoint and stored tables; a
+    run with the same folder goes on where the last one stopped.
+    """
+    state = state or stable_path(spark, "stream-latest", root)
+    return S.stream_latest_cells(spark, _stream(spark, root, "src_cells"), state, _validator(Inputs(spark, root)))
 
 
-def stream_missing_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Source rows the replica still lacks while replica cells stream in."""
-    i = Inputs(spark, root)
-    return S.stream_missing_rows(
-        spark, ops.latest_cells(i.src()), _replica_stream(spark, root), fresh_path(spark, "stream-missing"), _validator(i)
-    )
+def stream_missing_rows(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Source rows the replica still lacks while replica cells stream in; see :func:`stream_latest_cells` for ``state``."""
+    i, state = Inputs(spark, root), state or stable_path(spark, "stream-missing", root)
+    return S.stream_missing_rows(spark, ops.latest_cells(i.src()), _replica_stream(spark, root), state, _validator(i))
 
 
-def stream_verify_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per-table verdict counts kept current as source cells stream in."""
-    i = Inputs(spark, root)
-    verdicts = S.stream_verify(
-        spark, _source_stream(spark, root), ops.latest_cells(i.rep()), fresh_path(spark, "stream-verify"), _validator(i)
-    )
+def stream_verify_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Per-table verdict counts kept current as source cells stream in; see :func:`stream_latest_cells` for ``state``."""
+    i, state = Inputs(spark, root), state or stable_path(spark, "stream-verify", root)
+    verdicts = S.stream_verify(spark, _stream(spark, root, "src_cells"), ops.latest_cells(i.rep()), state, _validator(i))
     return verdicts.groupBy("table_name").agg(*verdict_count_aggs())
 
 
-def upsert_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """A stored verdict table merged batch by batch from both sides' cells."""
-    i = Inputs(spark, root)
-    both = _source_stream(spark, root).select(*cellsrc.CELL_COLUMNS).withColumn("side", F.lit("source")).unionByName(
-        _replica_stream(spark, root).withColumn("side", F.lit("replica"))
-    )
-    return S.stream_verify(spark, both, None, fresh_path(spark, "upsert-verdicts"), _validator(i))
+def upsert_verdicts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """A stored verdict table merged batch by batch from both sides' cells; see :func:`stream_latest_cells` for ``state``."""
+    source = _stream(spark, root, "src_cells").select(*cellsrc.CELL_COLUMNS).withColumn("side", F.lit("source"))
+    both = source.unionByName(_replica_stream(spark, root).withColumn("side", F.lit("replica")))
+    state = state or stable_path(spark, "upsert-verdicts", root)
+    return S.stream_verify(spark, both, None, state, _validator(Inputs(spark, root)))

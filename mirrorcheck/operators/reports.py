@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Observation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorcheck.functions.compare import BAD, GOOD, UPDATED
 from mirrorcheck.functions.render import render_bytes, render_row
 from mirrorcheck.operators.cells import ROW
+from mirrorcheck.session import checkpointed
 
 
 def render_keys(rows: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
@@ -49,55 +49,16 @@ def updated_rows(classified: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
     )
 
 
-def report_rows(classified: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
-    """The non-good rows as report records."""
-    return classified.where(F.col("verdict") != GOOD).select(
-        *row,
-        render_bytes("row_key").alias("key_text"),
-        "verdict",
-        "reason",
-        render_row("src_cells").alias("src_row"),
-        render_row("rep_cells").alias("rep_row"),
-    )
-
+def write_report(classified: DataFrame, path: str, fmt: str = "parquet", row: Sequence[str] = ROW) -> DataFrame:
+    """Write the non-good rows to ``path`` and return all rows' verdicts: ``row`` and ``verdict``.
 
-def write_report(
-    classified: DataFrame,
-    path: str | None = None,
-    groups: Sequence[str] = (),
-    by: str = "table_name",
-    fmt: str = "parquet",
-    row: Sequence[str] = ROW,
-) -> dict:
-    """Count verdicts per group and, with a path, write the non-good rows.
-
-    The counts come from the same pass as the write: an ``Observation``
-    gathers them from the classified rows just before the good rows are
-    filtered out, so nothing is computed twice.  ``groups`` lists the values
-    of ``by`` to count (for instance the catalog's tables); the result maps
-    each to ``(good, bad, updated)``.
-
-    The report is partitioned by verdict and written with ``overwrite`` in
-    static mode, so a rerun replaces it instead of adding to it.  Without a
-    path nothing is written (a null sink) and only the counts are returned.
+    Rows are classified once and cut down to their verdict and, unless they are
+    good, their texts; the report and any counts both come from that checkpoint.  The report is
+    partitioned by verdict and replaces an earlier one at the same path.
     """
-    obs = Observation("verdict_counts")
-    v, g = F.col("verdict"), F.col(by)
-    aggs = [F.count_if(v.isNotNull()).alias("_rows")]
-    for i, name in enumerate(groups):
-        for verdict in (GOOD, BAD, UPDATED):
-            aggs.append(F.count_if((g == F.lit(name)) & (v == verdict)).alias(f"{verdict}_{i}"))
-    observed = classified.observe(obs, *aggs)
-    if path is None:
-        observed.write.format("noop").mode("overwrite").save()
-    else:
-        (
-            report_rows(observed, row)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("verdict")
-            .format(fmt)
-            .save(path)
-        )
-    m = obs.get
-    return {name: tuple(m[f"{verdict}_{i}"] for verdict in (GOOD, BAD, UPDATED)) for i, name in enumerate(groups)}
+    bad = F.col("verdict") != GOOD
+    texts = {"key_text": render_bytes("row_key"), "src_row": render_row("src_cells"), "rep_row": render_row("rep_cells")}
+    slim = checkpointed(classified.select(*row, "verdict", "reason", *(F.when(bad, text).alias(name) for name, text in texts.items())))
+    report = slim.where(bad).select(*row, "key_text", "verdict", "reason", "src_row", "rep_row")
+    report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").format(fmt).save(path)
+    return slim.select(*row, "verdict")

@@ -18,14 +18,14 @@ from mirrorcheck.functions.keys import key_in_range, key_prefix
 from mirrorcheck.operators.cells import ROW, assemble_rows, latest_cells
 from mirrorcheck.operators.counts import count_rows, verdict_count_aggs
 from mirrorcheck.operators.pairs import pairs_from_cells, with_verdict
-from mirrorcheck.sources.store import bounded_values, literal_array
+from mirrorcheck.sources.store import small
 
+COUNTS = ("good_rows", "bad_rows", "updated_rows")
 
 
 def zero():
     """A BIGINT 0 literal (built when used, once a session exists)."""
     return F.lit(0).cast("bigint")
-COUNTS = ("good_rows", "bad_rows", "updated_rows")
 
 
 def _zero_fill(grid: DataFrame, counts: DataFrame, on: Sequence[str], cols: Sequence[str] = COUNTS) -> DataFrame:
@@ -81,30 +81,33 @@ def prefix_verdict_counts(classified: DataFrame, n: int = 2) -> DataFrame:
     )
 
 
+def peer_grid(tables: DataFrame, peers: DataFrame) -> DataFrame:
+    """Every table beside every registered peer, which is the shape of the per-peer reports."""
+    return tables.crossJoin(small(peers.select("peer_id").distinct()))
+
+
 def peer_verdict_counts(src: DataFrame, rep_all: DataFrame, peers: DataFrame) -> DataFrame:
     """Verdict counts per source table and registered peer.
 
-    The source rows are assembled once and joined to the replica rows of
-    every peer at once; a row a peer lacks is UPDATED, so that count is the
-    table's rows minus the good and bad ones.  A peer with no cells still
-    gets a row per table.
+    Each source row meets the replica rows of all peers at once, in one join.  A row a
+    peer lacks is UPDATED, so that count is the table's rows minus the good
+    and bad ones.  A peer with no cells still gets a row per table.
     """
-    src_rows = assemble_rows(latest_cells(src)).select(*ROW, F.col("cells").alias("src_cells"))
     peer_row = ("peer_id", *ROW)
-    rep_rows = assemble_rows(latest_cells(rep_all, peer_row), peer_row).select(*peer_row, F.col("cells").alias("rep_cells"))
-    found = src_rows.join(rep_rows, list(ROW), "inner").withColumn("verdict", C.verdict("src_cells", "rep_cells"))
-    per_peer = found.groupBy("table_name", "peer_id").agg(
-        F.count_if(F.col("verdict") == C.GOOD).alias("good_rows"),
-        F.count_if(F.col("verdict") == C.BAD).alias("bad_rows"),
-    )
-    totals = src_rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("_rows"))
-    peer_ids = bounded_values(peers, "peer_id")
-    grid = totals.select("table_name", "_rows", F.explode(literal_array(peer_ids)).alias("peer_id"))
-    j = grid.join(per_peer, ["table_name", "peer_id"], "left")
-    good, bad = F.coalesce("good_rows", zero()), F.coalesce("bad_rows", zero())
-    return j.select(
-        "table_name", "peer_id", good.alias("good_rows"), bad.alias("bad_rows"), (F.col("_rows") - good - bad).alias("updated_rows")
+    src_rows = assemble_rows(latest_cells(src)).select(*ROW, F.col("cells").alias("src_cells"))
+    rep_rows = assemble_rows(latest_cells(rep_all, peer_row), peer_row).groupBy(*ROW).agg(F.collect_list(F.struct("peer_id", "cells")).alias("peers"))
+    verdicts = F.transform(F.coalesce("peers", F.array()), lambda p: F.struct(p["peer_id"].alias("peer_id"), C.verdict(F.col("src_cells"), p["cells"]).alias("verdict")))
+    # The entry without a peer counts the row itself.
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("peer_id"), F.lit(None).cast("string").alias("verdict")))
+    rows = src_rows.join(rep_rows, list(ROW), "left").select("table_name", F.inline(F.concat(whole, verdicts)))
+    counts = rows.groupBy("table_name", "peer_id").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("verdict") == C.GOOD).alias("good"), F.count_if(F.col("verdict") == C.BAD).alias("bad"))
+    tables = counts.groupBy("table_name").agg(
+        F.max(F.when(F.col("peer_id").isNull(), F.col("n"))).alias("n"),
+        F.map_from_entries(F.collect_list(F.when(F.col("peer_id").isNotNull(), F.struct("peer_id", F.struct("good", "bad"))))).alias("found"),
     )
+    found = F.try_element_at("found", F.col("peer_id"))
+    good, bad = F.coalesce(found["good"], zero()), F.coalesce(found["bad"], zero())
+    return peer_grid(tables, peers).select("table_name", "peer_id", good.alias("good_rows"), bad.alias("bad_rows"), (F.col("n") - good - bad).alias("updated_rows"))
 
 
 def verify_key_range(src: DataFrame, rep: DataFrame, start_row: bytes | None, stop_row: bytes | None) -> DataFrame:
@@ -137,8 +140,7 @@ def compare_row_counts(src: DataFrame, rep_all: DataFrame, catalog: DataFrame, p
     """Distinct keys per catalog table on the source and on every peer."""
     s = count_rows(src).withColumnRenamed("row_count", "source_rows")
     r = count_rows(rep_all, by=("table_name", "peer_id")).withColumnRenamed("row_count", "replica_rows")
-    peer_ids = bounded_values(peers, "peer_id")
-    grid = catalog.select("table_name").distinct().select("table_name", F.explode(literal_array(peer_ids)).alias("peer_id"))
+    grid = peer_grid(catalog.select("table_name").distinct(), peers)
     j = grid.join(s, "table_name", "left").join(r, ["table_name", "peer_id"], "left")
     sr, rr = F.coalesce("source_rows", zero()), F.coalesce("replica_rows", zero())
     return j.select("table_name", "peer_id", sr.alias("source_rows"), rr.alias("replica_rows"), (rr - sr).alias("difference"))

@@ -11,21 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorcheck.functions.compare import GOOD
-from mirrorcheck.operators.cells import ROW
-from mirrorcheck.plans.verify import verify_table
+from mirrorcheck.operators.cells import ROW, assemble_rows, latest_cells
+from mirrorcheck.operators.pairs import pairs_from_cells, with_reason, with_verdict
 
 
 def reverify_nongood(src: DataFrame, rep_first: DataFrame, rep_later: DataFrame) -> DataFrame:
     """First verdict and reason of each non-good row beside its re-check.
 
-    Only the non-good keys are read again on both sides (semi-joins), so
-    the second pass costs in proportion to the rows left to explain.
-    ``resolved`` is true when the later verdict is GOOD.
+    Each side is read once: the non-good rows of the first pass keep their source
+    cells and meet the later replica's.  ``resolved`` is true when the later verdict is GOOD.
     """
-    first = verify_table(src, rep_first).where(F.col("verdict") != GOOD).select(
-        *ROW, F.col("verdict").alias("first_verdict"), F.col("reason").alias("first_reason")
-    )
-    keys = first.select(*ROW)
-    again = verify_table(src.join(keys, list(ROW), "left_semi"), rep_later.join(keys, list(ROW), "left_semi"))
-    out = first.join(again.select(*ROW, "verdict", "reason"), list(ROW), "left")
-    return out.withColumn("resolved", F.col("verdict") == GOOD)
+    first = with_reason(with_verdict(pairs_from_cells(latest_cells(src), latest_cells(rep_first)))).where(F.col("verdict") != GOOD)
+    first = first.select(*ROW, "src_cells", F.col("verdict").alias("first_verdict"), F.col("reason").alias("first_reason"))
+    later = assemble_rows(latest_cells(rep_later)).select(*ROW, F.col("cells").alias("rep_cells"))
+    again = with_reason(with_verdict(first.join(later, list(ROW), "left")))
+    return again.select(*ROW, "first_verdict", "first_reason", "verdict", "reason", (F.col("verdict") == GOOD).alias("resolved"))

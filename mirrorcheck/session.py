@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from hashlib import sha256
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -29,3 +30,16 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under :func:`work_dir` for one run."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stable_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under :func:`work_dir` that every run of job ``name`` over ``source`` shares."""
+    return f"{work_dir(spark)}/{name}-{sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared work folder and go on from there."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(work_dir(df.sparkSession))
+    return df.checkpoint()

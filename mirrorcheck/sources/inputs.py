@@ -52,9 +52,10 @@ class Inputs:
         """Distinct valid source cell versions."""
         return cellsrc.distinct_cells(self.src())
 
-    def rep(self, peer_id: str = DEFAULT_PEER) -> DataFrame:
-        """Valid cells of one peer's replica, in the source layout."""
-        return cellsrc.replica_cells(self.raw("rep_cells"), self.catalog, peer_id)
+    def rep(self, peer_id: str = DEFAULT_PEER, dump: str = "rep_cells") -> DataFrame:
+        """Valid cells of one peer's replica, in the source layout; an unknown peer is an error."""
+        cellsrc.check_peer(self.peers, peer_id)
+        return cellsrc.replica_cells(self.raw(dump), self.catalog, peer_id)
 
     def rep_all(self) -> DataFrame:
         """Valid replica cells of every registered peer, with ``peer_id``."""

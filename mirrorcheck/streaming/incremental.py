@@ -3,14 +3,13 @@
 Arriving cells are read with Structured Streaming and handled per
 micro-batch (``foreachBatch``), reusing the batch operators:
 
-* newest versions are merged into stored tables keyed by column, where a
-  version only replaces a stored one if it is newer (ts, then value), so
-  late and out-of-order arrivals are harmless;
-* verdicts are recomputed only for the row keys a batch touched, from the
-  stored newest versions of both sides, and merged into a stored verdict
-  table keyed by row;
-* the stream's checkpoint records which input was processed, and every
-  merge is idempotent, so a restart neither loses nor double-counts cells.
+* each batch adds its newest versions to a stored table; readers take the
+  newest per column (ts, then value), so late and out-of-order arrivals are harmless;
+* verdicts are recomputed only for the row keys a batch touched and added
+  to a stored verdict table, where the row of the latest batch counts;
+* the stream's checkpoint records which input was processed, and a batch
+  that runs again replaces its own rows, so a restart neither loses nor
+  double-counts cells.
 """
 
 from __future__ import annotations
@@ -25,13 +24,14 @@ from pyspark.sql.types import StructType
 from mirrorcheck.operators.cells import ROW, latest_cells
 from mirrorcheck.operators.pairs import pairs_from_cells, with_reason, with_verdict
 from mirrorcheck.sources.cells import CELL_COLUMNS
-from mirrorcheck.streaming.store import DEFAULT_BUCKETS, merge_buckets, read_stored
+from mirrorcheck.streaming.store import append_batch, read_stored
 
-CELL_KEY = [*ROW, "family", "qualifier"]
+CELLS = "table_name string, row_key binary, family string, qualifier binary, ts bigint, value binary"
+VERDICTS = "table_name string, row_key binary, verdict string, reason string"
 
 
 class StateDir:
-    """Folders of one incremental job: checkpoint, stored tables, staging."""
+    """Folders of one incremental job: checkpoint and stored tables."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -40,17 +40,15 @@ class StateDir:
         return os.path.join(self.root, name)
 
 
-def cell_schema(df: DataFrame) -> StructType:
-    return df.select(*CELL_COLUMNS).schema
+def stored_latest(spark: SparkSession, path: str) -> DataFrame:
+    """Newest version of every column among all batches stored so far."""
+    return latest_cells(read_stored(spark, path, CELLS).select(*CELL_COLUMNS))
 
 
-def merge_latest(spark: SparkSession, path: str, staging: str, cells: DataFrame, batch_id: int,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge a batch of cell versions into a stored newest-version table."""
-    merge_buckets(
-        spark, path, staging, latest_cells(cells), CELL_KEY,
-        lambda current, changes: latest_cells(current.unionByName(changes)), batch_id, buckets,
-    )
+def stored_verdicts(spark: SparkSession, path: str) -> DataFrame:
+    """Verdict and reason that the latest batch gave each row."""
+    newest = F.max_by(F.struct("verdict", "reason"), "batch").alias("v")
+    return read_stored(spark, path, VERDICTS).groupBy(*ROW).agg(newest).select(*ROW, "v.verdict", "v.reason")
 
 
 def touched_rows(*cells: DataFrame) -> DataFrame:
@@ -68,36 +66,21 @@ def reverify(src_latest: DataFrame, rep_latest: DataFrame, touched: DataFrame) -
     return with_reason(with_verdict(pairs_from_cells(s, r))).select(*ROW, "verdict", "reason")
 
 
-def merge_verdicts(spark: SparkSession, path: str, staging: str, verdicts: DataFrame, touched: DataFrame,
-                   batch_id: int, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the stored verdict of every touched row, insert new rows."""
-
-    def combine(current: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = current.join(touched, list(ROW), "left_anti")
-        return kept.unionByName(changes)
-
-    merge_buckets(spark, path, staging, verdicts, list(ROW), combine, batch_id, buckets)
-
-
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, then stop (restartable)."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def read_cell_stream(spark: SparkSession, folder: str, schema: StructType, files: str | None = None,
-                     max_files: int | None = None) -> DataFrame:
-    """Cell versions arriving as Parquet files in ``folder``.
+def read_cell_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """Cell versions arriving as Parquet files: ``path`` is a folder of files, a single file or a glob.
 
-    ``files`` is a file-name glob selecting the dump's files among others
-    in the folder; ``max_files`` caps the files read per micro-batch.
+    ``max_files`` caps the files read per micro-batch.
     """
     reader = spark.readStream.schema(schema)
-    if files:
-        reader = reader.option("pathGlobFilter", files)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def stream_latest_cells(spark: SparkSession, cells: DataFrame, state: str,
@@ -111,29 +94,27 @@ def stream_latest_cells(spark: SparkSession, cells: DataFrame, state: str,
     d = StateDir(state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, d.latest, d.staging, validate(batch.select(*CELL_COLUMNS)), batch_id)
+        append_batch(latest_cells(validate(batch.select(*CELL_COLUMNS))), d.latest, batch_id)
 
     _run(cells, handle, d.checkpoint)
-    return read_stored(spark, d.latest, cell_schema(cells)).select(*CELL_COLUMNS)
+    return stored_latest(spark, d.latest)
 
 
 def stream_missing_rows(spark: SparkSession, src_latest: DataFrame, rep_stream: DataFrame, state: str,
                         validate: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Source rows the replica still lacks while replica cells stream in.
 
-    Each batch writes the distinct row keys that arrived, into a folder
-    named after the batch (rewritten, not appended, on replay); the missing
-    set is the source rows without an arrived key.
+    Each batch stores the distinct row keys that arrived; the missing set is
+    the source rows without an arrived key.
     """
     d = StateDir(state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keys = validate(batch.select(*CELL_COLUMNS)).select(*ROW).distinct()
-        keys.write.mode("overwrite").parquet(os.path.join(d.arrived, f"batch={batch_id}"))
+        append_batch(keys, d.arrived, batch_id)
 
     _run(rep_stream, handle, d.checkpoint)
-    key_schema = rep_stream.select(*ROW).schema
-    arrived = read_stored(spark, d.arrived, key_schema)
+    arrived = read_stored(spark, d.arrived, "table_name string, row_key binary")
     counts = src_latest.groupBy(*ROW).agg(F.count(F.lit(1)).cast("int").alias("n_src_cells"))
     return counts.join(arrived.select(*ROW), list(ROW), "left_anti")
 
@@ -148,25 +129,17 @@ def stream_verify(spark: SparkSession, src_stream: DataFrame, rep_latest: DataFr
     Returns the stored verdict table: ``table_name, row_key, verdict, reason``.
     """
     d = StateDir(state)
-    schema = cell_schema(src_stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        side = F.lit("source") if rep_latest is not None else F.col("side")
+        cells = {name: validate(batch.where(side == name).select(*CELL_COLUMNS)) for name in ("source", "replica")}
+        append_batch(latest_cells(cells["source"]), d.src_latest, batch_id)
+        touched = [cells["source"]]
         if rep_latest is None:
-            src_b = validate(batch.where(F.col("side") == "source").select(*CELL_COLUMNS))
-            rep_b = validate(batch.where(F.col("side") == "replica").select(*CELL_COLUMNS))
-            merge_latest(spark, d.src_latest, d.staging_src, src_b, batch_id)
-            merge_latest(spark, d.rep_latest, d.staging_rep, rep_b, batch_id)
-            touched = touched_rows(src_b, rep_b)
-            rep_now = read_stored(spark, d.rep_latest, schema)
-        else:
-            src_b = validate(batch.select(*CELL_COLUMNS))
-            merge_latest(spark, d.src_latest, d.staging_src, src_b, batch_id)
-            touched = touched_rows(src_b)
-            rep_now = rep_latest
-        src_now = read_stored(spark, d.src_latest, schema)
-        verdicts = reverify(src_now.select(*CELL_COLUMNS), rep_now.select(*CELL_COLUMNS), touched)
-        merge_verdicts(spark, d.verdicts, d.staging_verdicts, verdicts, touched, batch_id)
+            append_batch(latest_cells(cells["replica"]), d.rep_latest, batch_id)
+            touched.append(cells["replica"])
+        rep_now = stored_latest(spark, d.rep_latest) if rep_latest is None else rep_latest
+        append_batch(reverify(stored_latest(spark, d.src_latest), rep_now, touched_rows(*touched)), d.verdicts, batch_id)
 
     _run(src_stream, handle, d.checkpoint)
-    vschema = "table_name string, row_key binary, verdict string, reason string"
-    return read_stored(spark, d.verdicts, vschema).select(*ROW, "verdict", "reason")
+    return stored_verdicts(spark, d.verdicts)

@@ -1,73 +1,28 @@
-"""Stored tables kept current by merging batches of changes.
+"""Stored tables that streaming batches only add to.
 
-A stored table is a Parquet folder partitioned by ``bucket``, a hash of its
-key.  Merging a batch rewrites only the buckets the batch touches:
-
-1. the touched bucket numbers (at most ``buckets`` values, so broadcasting
-   them is safe) select the current rows of those buckets;
-2. ``combine(current, changes)`` gives their new contents;
-3. the result is written to a staging folder named after the batch, then
-   copied over the touched buckets with dynamic partition overwrite (a
-   folder cannot be read and overwritten by one job).
-
-Replaying a batch after a failure recomputes the same contents from the
-stored table, so merges whose ``combine`` is idempotent (newest version
-wins, replace by key) are safe to retry.
+Every micro-batch writes its rows to a folder of its own, ``batch=<id>``.  A batch that
+runs again after a stop replaces just that folder, so no stop can damage or repeat
+rows of other batches, and a batch writes no more than it holds.  Readers choose
+among the rows of one key.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Sequence
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-DEFAULT_BUCKETS = 64
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
-    """The bucket number of a key."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of one micro-batch, in place of those of an earlier try."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored table, or an empty one of ``schema`` before the first merge."""
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows stored so far with their ``batch``; none before the first batch."""
+    schema = f"{schema}, batch bigint"
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-
-
-def merge_buckets(
-    spark: SparkSession,
-    path: str,
-    staging: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    batch_id: int,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Merge ``changes`` into the stored table at ``path``.
-
-    ``changes`` and the result of ``combine`` have the stored columns
-    (without ``bucket``).  ``combine`` receives the current rows of the
-    touched buckets and the changes, and returns the buckets' new rows.
-    """
-    changes = changes.withColumn("bucket", bucket_of(keys, buckets))
-    schema = changes.schema
-    touched = F.broadcast(changes.select("bucket").distinct())
-    current = read_stored(spark, path, schema).join(touched, "bucket", "left_semi")
-    cols = [c for c in schema.names if c != "bucket"]
-    merged = combine(current.select(*cols), changes.select(*cols)).withColumn("bucket", bucket_of(keys, buckets))
-    stage = os.path.join(staging, f"batch-{batch_id}")
-    merged.write.mode("overwrite").parquet(stage)
-    (
-        spark.read.schema(merged.schema).parquet(stage)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )

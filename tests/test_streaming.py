@@ -3,8 +3,10 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from mirrorcheck import jobs
 from mirrorcheck.operators.cells import latest_cells
 from mirrorcheck.plans.verify import verify_table
 from mirrorcheck.sources.cells import CELL_COLUMNS, valid_cells
@@ -19,35 +21,72 @@ def write_parts(df, folder, parts, seed, which=None):
         sliced.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"part{p}"))
 
 
+@pytest.fixture(scope="module")
+def many_files(spark, small_dir):
+    """The input tables with both cell tables stored as folders of three files."""
+    root = tempfile.mkdtemp(prefix="many-files-")
+    for name in ("src_cells", "rep_cells"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    for name in ("table_families", "peers"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("table", ["single file", "folder"])
+def test_streams_equal_their_batch_jobs(spark, small_dir, many_files, table):
+    root = small_dir if table == "single file" else many_files
+    pairs = [
+        (jobs.stream_latest_cells, jobs.latest_cells(spark, root)),
+        (jobs.stream_missing_rows, jobs.missing_rows(spark, root)),
+        (jobs.stream_verify_counts, jobs.verify_all_tables(spark, root).where("source_rows > 0").select("table_name", "good_rows", "bad_rows", "updated_rows")),
+        (jobs.upsert_verdicts, jobs.verify_table(spark, root).drop("possibly_deleted")),
+    ]
+    for stream, batch in pairs:
+        want = sorted(batch.collect())
+        assert want and sorted(stream(spark, root).collect()) == want
+        assert sorted(stream(spark, root).collect()) == want  # a second run finds its state and nothing new
+
+
 def test_latest_cells_stream_restarts(spark, small_dir):
     i = Inputs(spark, small_dir)
     raw = i.raw("src_cells")
     work = tempfile.mkdtemp(prefix="stream-latest-")
-    arrive = os.path.join(work, "arrive")
-    state = os.path.join(work, "state")
+    arrive, state = os.path.join(work, "arrive"), os.path.join(work, "state")
 
     def validate(batch):
         return valid_cells(batch, i.catalog)
 
     # Two slices arrive, the stream runs and stops; then the other two arrive.
-    write_parts(raw, arrive, 4, seed=3, which=[0, 1])
-    stream = S.read_cell_stream(spark, arrive + "/*", raw.schema, max_files=1)
-    S.stream_latest_cells(spark, stream, state, validate)
-    write_parts(raw, arrive, 4, seed=3, which=[2, 3])
-    stream = S.read_cell_stream(spark, arrive + "/*", raw.schema, max_files=1)
-    got = S.stream_latest_cells(spark, stream, state, validate)
+    for which in ([0, 1], [2, 3]):
+        write_parts(raw, arrive, 4, seed=3, which=which)
+        stream = S.read_cell_stream(spark, arrive + "/*", raw.schema, max_files=1)
+        got = S.stream_latest_cells(spark, stream, state, validate)
     assert sorted(got.collect()) == sorted(latest_cells(i.src()).collect())
 
 
-def test_upsert_verdicts_matches_batch(spark, small_dir):
+def test_stop_between_the_writes_of_a_batch_loses_nothing(spark, small_dir, monkeypatch):
     i = Inputs(spark, small_dir)
     both = (
         i.raw("src_cells").select(*CELL_COLUMNS).withColumn("side", F.lit("source"))
         .unionByName(i.raw("rep_cells").where("peer_id = '1'").select(*CELL_COLUMNS).withColumn("side", F.lit("replica")))
     )
     work = tempfile.mkdtemp(prefix="stream-upsert-")
-    write_parts(both, os.path.join(work, "in"), 5, seed=11)
+    write_parts(both, os.path.join(work, "in"), 4, seed=11)
     stream = S.read_cell_stream(spark, os.path.join(work, "in") + "/*", both.schema, max_files=1)
-    got = S.stream_verify(spark, stream, None, os.path.join(work, "state"), lambda b: valid_cells(b, i.catalog))
+
+    def run():
+        return S.stream_verify(spark, stream, None, os.path.join(work, "state"), lambda b: valid_cells(b, i.catalog))
+
+    write, writes = S.append_batch, []
+
+    def stopping(rows, path, batch_id):
+        writes.append(path)
+        if len(writes) == 5:
+            raise OSError("stopped for the test")
+        write(rows, path, batch_id)
+
+    monkeypatch.setattr(S, "append_batch", stopping)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run()
     want = verify_table(i.src(), i.rep()).select("table_name", "row_key", "verdict", "reason")
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert sorted(run().collect()) == sorted(want.collect())
