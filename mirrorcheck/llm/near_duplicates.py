@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorcheck.llm.text import LOWER, SPACE, checkpointed, column, hash_spans, mix, ragged, slices, spans, sums
+from mirrorcheck.llm.text import LOWER, SPACE, column, hash_spans, mix, ragged, slices, spans, sums
+from mirrorcheck.session import checkpointed
 from mirrorcheck.sources.store import read_table
 
 #: Chunks of a signature and slots of a chunk; at a similarity of 0.8 all chunks differ in two slots or more for 2 pairs in 100,000.

@@ -16,8 +16,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorcheck.session import work_dir
-
 #: Bytes of text worked on at once; a longer document is a slice of its own.
 SLICE_BYTES = 2_000_000
 
@@ -38,14 +36,6 @@ def column(df: DataFrame, name: str, kind: str) -> F.Column:
     return (df[name] if name in df.columns else F.lit(None)).cast(kind).alias(name)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and go on from there."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(work_dir(df.sparkSession))
-    return df.checkpoint()
-
-
 def slices(batch: pa.RecordBatch | pa.Table, name: str = "text", limit: int = SLICE_BYTES, most: int = 1 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Up to ``most`` consecutive rows at a time, the bytes of their texts and the offsets (nulls are empty)."""
     text = pc.fill_null(batch.column(name), "").cast(pa.large_string())

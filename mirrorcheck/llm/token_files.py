@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mirrorcheck.llm.text import checkpointed, column, hash_spans, ragged, slices, sums
-from mirrorcheck.session import fresh_path
+from mirrorcheck.llm.text import column, hash_spans, ragged, slices, sums
+from mirrorcheck.session import checkpointed, fresh_path
 from mirrorcheck.sources.store import read_table
 
 #: Tokens after which a shard is closed.
