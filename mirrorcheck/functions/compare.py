@@ -137,9 +137,11 @@ def cell_diffs(merged: Column | str) -> Column:
 def with_cell_diffs(df: DataFrame, src: str = "src_cells", rep: str = "rep_cells", name: str = "diffs") -> DataFrame:
     """Add the name-matched diff array of two row columns as ``name``.
 
-    The sorted merge is computed once in its own projection, then scanned.
+    The sorted merge is computed once in its own projection, then scanned.  Equal
+    rows, usually most of them, skip both and have a NULL diff.
     """
-    return df.withColumn("_merged", merged_cells(src, rep)).withColumn(name, cell_diffs("_merged")).drop("_merged")
+    merged = F.when(~rows_equal(src, rep), merged_cells(src, rep))
+    return df.withColumn("_merged", merged).withColumn(name, cell_diffs("_merged")).drop("_merged")
 
 
 def has_status(diffs: Column | str, status: str) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorcheck.functions import compare as C
-from mirrorcheck.functions.render import render_bytes
 from mirrorcheck.operators import cells as ops
 from mirrorcheck.operators import pairs as P
 from mirrorcheck.operators import reports as R
@@ -27,6 +26,7 @@ from mirrorcheck.plans import accounts as A
 from mirrorcheck.plans import breakdowns as B
 from mirrorcheck.plans import copies
 from mirrorcheck.plans import health as H
+from mirrorcheck.plans import migration
 from mirrorcheck.plans import reverify as RV
 from mirrorcheck.plans import runs as RUNS
 from mirrorcheck.plans import verify as V
@@ -277,10 +277,6 @@ def quick_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return count_rows(Inputs(spark, root).src())
 
 
-def render_key_column(df: DataFrame) -> DataFrame:
-    return df.withColumn("key_text", render_bytes("row_key"))
-
-
 # ---------------------------------------------------------------- typed accounts
 
 
@@ -487,7 +483,7 @@ def differing_key_buckets(spark: SparkSession, root: str) -> DataFrame:
 def family_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows, stored versions and newest cells per catalog family."""
     i = Inputs(spark, root)
-    return H.family_row_counts(i.src(), i.src_distinct(), i.catalog)
+    return H.family_row_counts(i.src_distinct(), i.catalog)
 
 
 def missing_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -553,6 +549,18 @@ def replica_catchup(spark: SparkSession, root: str) -> DataFrame:
     return copies.replica_catchup(i.src(), i.rep(), i.rep(dump="rep_cells_later"), i.catalog)
 
 
+def region_splits(spark: SparkSession, root: str, regions: int = 16) -> DataFrame:
+    """Where to split every table of a new cluster, so that its regions hold similar numbers of cells."""
+    return migration.region_splits(Inputs(spark, root).src_distinct(), regions)
+
+
+def migrate_tables(spark: SparkSession, root: str, database: str | None = None, now_ms: int = SOURCE_READ_MS) -> DataFrame:
+    """Copy every store table, without versions that are no longer served, to a table of the same name in a new ``database``."""
+    i, folder = Inputs(spark, root), fresh_path(spark, "migrated")
+    kept = migration.served_versions(i.src(), i.catalog, now_ms)
+    return migration.copy_tables(spark, kept, i.catalog, database or folder.rpartition("/")[2].replace("-", "_"), folder)
+
+
 # ---------------------------------------------------------------- incremental and streaming
 
 

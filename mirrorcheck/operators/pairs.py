@@ -41,7 +41,7 @@ def with_verdict(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("verdict", C.verdict("src_cells", "rep_cells"))
 
 
-def with_reason(classified: DataFrame, keep_diffs: bool = False) -> DataFrame:
+def with_reason(classified: DataFrame) -> DataFrame:
     """Add ``reason``, ``possibly_deleted``, ``stale_columns`` and ``max_lag_ms``.
 
     ``classified`` holds ``src_cells``, ``rep_cells`` and ``verdict``.  The
@@ -55,12 +55,10 @@ def with_reason(classified: DataFrame, keep_diffs: bool = False) -> DataFrame:
     summary = F.struct(
         C.reason("verdict", "rep_cells", "_diffs").alias("reason"),
         C.possibly_deleted("src_cells", "rep_cells").alias("possibly_deleted"),
-        F.size(stale).cast("int").alias("stale_columns"),
+        F.coalesce(F.size(stale), F.lit(0)).alias("stale_columns"),
         F.array_max(F.transform(stale, lambda c: c["src_ts"] - c["rep_ts"])).alias("max_lag_ms"),
     )
-    keep = [c for c in classified.columns] + (["_diffs"] if keep_diffs else [])
-    out = d.select(*keep, F.inline(F.array(summary)))
-    return out.withColumnRenamed("_diffs", "diffs") if keep_diffs else out
+    return d.select(*classified.columns, F.inline(F.array(summary)))
 
 
 def row_flags(pairs: DataFrame, row: Sequence[str] = ROW) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mirrorcheck.functions import compare as C
 from mirrorcheck.functions.keys import key_in_range, key_prefix
 from mirrorcheck.operators.cells import ROW, assemble_rows, latest_cells
-from mirrorcheck.operators.counts import count_rows, verdict_count_aggs
+from mirrorcheck.operators.counts import count_rows, fill_groups, verdict_count_aggs
 from mirrorcheck.operators.pairs import pairs_from_cells, with_verdict
 from mirrorcheck.sources.store import small
 
@@ -28,10 +28,6 @@ def zero():
     return F.lit(0).cast("bigint")
 
 
-def _zero_fill(grid: DataFrame, counts: DataFrame, on: Sequence[str], cols: Sequence[str] = COUNTS) -> DataFrame:
-    return grid.join(counts, list(on), "left").select(*on, *[F.coalesce(c, zero()).alias(c) for c in cols])
-
-
 def grouped_verdicts(src: DataFrame, rep: DataFrame, group: Sequence[str]) -> DataFrame:
     """Verdict per (group, row) with both sides restricted to the group."""
     row = (*group, *ROW)
@@ -64,14 +60,14 @@ def hourly_verdict_counts(src: DataFrame, rep: DataFrame, first_ms: int, windows
         "table_name",
         F.explode(F.sequence(F.lit(first_ms), F.lit(end - width_ms), F.lit(width_ms))).alias("window_start"),
     )
-    return _zero_fill(grid, counts, ["table_name", "window_start"])
+    return fill_groups(grid, counts, ["table_name", "window_start"], COUNTS)
 
 
 def family_verdict_counts(src: DataFrame, rep: DataFrame, catalog: DataFrame) -> DataFrame:
     """Verdict counts per catalog (table, family), both sides cut to it."""
     counts = grouped_verdicts(src, rep, ["family"]).groupBy("table_name", "family").agg(*verdict_count_aggs())
     grid = catalog.select("table_name", "family").distinct()
-    return _zero_fill(grid, counts, ["table_name", "family"])
+    return fill_groups(grid, counts, ["table_name", "family"], COUNTS)
 
 
 def prefix_verdict_counts(classified: DataFrame, n: int = 2) -> DataFrame:
@@ -114,7 +110,7 @@ def verify_key_range(src: DataFrame, rep: DataFrame, start_row: bytes | None, st
     """Verdict counts per source table over the rows with keys in range.
 
     Only keys in the range are ever looked up, so the replica scan is cut to
-    the same range: the result is unchanged and neither side is read whole.
+    the same range without changing the result.  Tables without such a row count zero.
     """
     in_range = key_in_range(start_row, stop_row)
     counts = (
@@ -122,7 +118,7 @@ def verify_key_range(src: DataFrame, rep: DataFrame, start_row: bytes | None, st
         .groupBy("table_name")
         .agg(*verdict_count_aggs())
     )
-    return _zero_fill(source_tables(src), counts, ["table_name"])
+    return fill_groups(source_tables(src), counts, ["table_name"], COUNTS)
 
 
 def prefix_row_counts(src: DataFrame, rep: DataFrame, n: int = 2) -> DataFrame:

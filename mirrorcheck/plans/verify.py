@@ -108,8 +108,3 @@ def verify_all_tables(src_cells: DataFrame, rep_cells: DataFrame, tables: DataFr
     counts = reconcile_counts(src_cells, rep_cells)
     cols = ["source_rows", "replica_rows", "good_rows", "bad_rows", "updated_rows", "missing_rows", "replica_only_rows"]
     return fill_groups(tables, counts.select("table_name", *cols), ["table_name"], cols)
-
-
-def table_verdict_counts(classified: DataFrame, by: Sequence[str] = ("table_name",)) -> DataFrame:
-    """Verdict counts per group of classified rows."""
-    return classified.groupBy(*by).agg(*verdict_count_aggs())
