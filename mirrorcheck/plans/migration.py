@@ -11,6 +11,10 @@ from mirrorcheck.sources.cells import CELL_COLUMNS
 from mirrorcheck.sources.store import small
 
 
+#: The ``max_versions`` of a family that keeps all versions.
+KEEP_ALL = 2**31 - 1
+
+
 def region_splits(versions: DataFrame, regions: int = 16) -> DataFrame:
     """Cut each table's keys into up to ``regions`` ranges that hold similar numbers of cells.
 
@@ -29,15 +33,17 @@ def served_versions(cells: DataFrame, catalog: DataFrame, now_ms: int) -> DataFr
     """The versions that the store still serves at ``now_ms``: not expired, and the newest ``max_versions`` of their column.
 
     Two values with one timestamp are one version with the greater value.  The largest
-    ``max_versions`` of the catalog is given as a plain number too, so that Spark drops
-    surplus versions of a hot column before the shuffle.
+    limit of the catalog is given as a plain number too, so that Spark drops surplus
+    versions of a hot column before the shuffle.  Where a family keeps all versions, each
+    is ranked on its own, so a hot column fills many tasks.
     """
     limits = catalog.select("table_name", "family", "max_versions", "ttl_seconds").distinct()
-    most = limits.agg(F.max("max_versions")).first()[0] or 0
+    most = max(1, limits.where(F.col("max_versions") < KEEP_ALL).agg(F.max("max_versions")).first()[0] or 1)
     alive = F.col("ttl_seconds").isNull() | (F.col("ts") >= now_ms - 1000 * F.col("ttl_seconds"))
     column = [*ROW, "family", "qualifier"]
     versions = cells.join(small(limits), ["table_name", "family"]).where(alive).groupBy(*column, "ts", "max_versions").agg(F.max("value").alias("value"))
-    newest = F.row_number().over(Window.partitionBy(*column).orderBy(F.desc("ts")))
+    versions = versions.withColumn("_alone", F.when(F.col("max_versions") == KEEP_ALL, F.col("ts")))
+    newest = F.row_number().over(Window.partitionBy(*column, "_alone").orderBy(F.desc("ts")))
     kept = versions.withColumn("_n", newest).where((F.col("_n") <= most) & (F.col("_n") <= F.col("max_versions")))
     return kept.select(*CELL_COLUMNS)
 

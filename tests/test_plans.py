@@ -7,6 +7,7 @@ import pytest
 
 from mirrorcheck import jobs
 from mirrorcheck.operators.cells import filter_time_range, latest_cells
+from mirrorcheck.plans.migration import served_versions
 from mirrorcheck.sources.inputs import Inputs
 
 
@@ -34,3 +35,16 @@ def test_row_count_reads_no_qualifier(spark, small_dir):
 def test_verify_path_has_no_python(spark, small_dir, name):
     text = plan_text(getattr(jobs, name)(spark, small_dir))
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+@pytest.mark.parametrize("name", ["approx_lag_quantiles", "replication_watermark", "peer_verdict_counts", "family_row_counts"])
+def test_each_side_is_scanned_once(spark, small_dir, name):
+    text = plan_text(getattr(jobs, name)(spark, small_dir)).split("== Physical Plan ==")[1]
+    for side in ("src_cells", "rep_cells"):
+        assert sum("Location" in line and side in line for line in text.splitlines()) == (name != "family_row_counts" or side == "src_cells")
+
+
+def test_surplus_versions_go_before_the_shuffle(spark, small_dir):
+    i = Inputs(spark, small_dir)
+    text = plan_text(served_versions(i.src(), i.catalog, jobs.SOURCE_READ_MS))
+    assert text.count("WindowGroupLimit") >= 2
