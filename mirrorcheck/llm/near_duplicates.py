@@ -194,7 +194,8 @@ def find_duplicates(docs: DataFrame, key: str = "doc_id", words: int = 5, percen
     Returns ``key``, ``n_shingles``, ``component_id`` (the smallest key that a
     document reaches, itself included) and ``kept`` (it is that document).  Documents
     with a null text or no word stay alone.  Repeated rows are
-    kept and share their group; other columns are ignored.  ``key`` must not be null.
+    kept and share their group; other columns are ignored.  ``key`` must not be null and
+    names one text: of several texts with one key, any may be the one that is compared.
 
     Documents with equal sets are one candidate.  All members of a shared key are
     held against its smallest, which settles almost all groups.  Where a key still has
@@ -228,8 +229,9 @@ def find_duplicates(docs: DataFrame, key: str = "doc_id", words: int = 5, percen
     rare = _rare_shingles(checkpointed(sets.join(unsettled.withColumn("group", F.coalesce("group", "id")), "id")), percent)
     groups = components(groups.union(_confirmed(_across_groups(checkpointed(rare), percent), sets, percent)))
 
-    reached = filled.join(classes.select("one", "two", "class"), ["one", "two"]).select("id", "class").distinct().join(groups.select(F.col("a").alias("class"), F.col("b").alias("group")), "class", "left")
-    reached = reached.select("id", F.coalesce("group", "class").alias("group"))
+    settled = classes.join(groups.select(F.col("a").alias("class"), F.col("b").alias("group")), "class", "left")
+    settled = settled.select("one", "two", F.coalesce("group", "class").alias("group"))
+    reached = filled.join(settled, ["one", "two"]).groupBy("id").agg(F.min("group").alias("group"))
     component = F.coalesce("group", "id")
     return summaries.join(reached, "id", "left").select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
 
