@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from math import ceil
 
 import ahocorasick
@@ -90,39 +89,44 @@ class Items:
         return found
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", edits: float = EDITS) -> DataFrame:
-    """Benchmark items that occur in whole documents.
+def search_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", edits: float = EDITS) -> DataFrame:
+    """The benchmark items inside each whole document.
 
-    Returns one row for each document row and item found in it: ``key``, ``item`` and
+    Returns ``key`` and ``items`` for every row: an array with the ``item`` and its
     ``distance``, the fewest edits between the item and a part of the text.  Case, white
-    space and ASCII signs don't count.  Items with the same text are
-    all reported.  Null or empty texts match nothing on either side; an empty
-    benchmark finds nothing.  Other columns are ignored.
+    space and ASCII signs don't count.  Items with the same text are all
+    reported.  Null or empty texts match nothing on either side; an empty benchmark
+    gives empty arrays.  Repeated rows are kept; other columns are ignored.
     """
     items = benchmark.select(F.col(item).alias("item"), column(benchmark, "text", "string")).where("text IS NOT NULL").distinct()
     blocks = max(1, ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS))
-    texts = docs.select(F.col(key).alias("key"), column(docs, "text", "string")).where("text IS NOT NULL")
-    schema = f"`{key}` {dict(docs.dtypes)[key]}, `{item}` {dict(benchmark.dtypes)[item]}, distance int"
+    types = {"key": dict(docs.dtypes)[key], "text": "string", "items": f"array<struct<item:{dict(benchmark.dtypes)[item]},distance:int>>"}
+    found = pa.list_(pa.struct([("item", items.select("item").limit(0).toArrow().schema.field("item").type), ("distance", pa.int32())]))
+
+    def scan(rows: DataFrame, block: list[tuple[object, str]], kept: list[str]) -> DataFrame:
+        """Add a block's items to those that each row has already."""
 
-    def scan(block: list[tuple[object, str]]) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = Items(block, edits)
             for batch in batches:
-                rows, numbers, distances = [], [], []
+                lists = batch.column("items").to_pylist()
                 if len(known.pieces):
-                    for row, text in enumerate(batch.column("text")):
-                        for number, distance in known.search(normalised(text.as_py())).items():
-                            rows.append(row)
-                            numbers.append(known.items[number][0])
-                            distances.append(distance)
-                yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(rows, pa.int64())), pa.array(numbers, kind), pa.array(distances, pa.int32())], [key, item, "distance"])
-
-        return texts.mapInArrow(search, schema)
-
-    kind = items.select("item").limit(0).toArrow().schema.field("item").type
-    number = F.pmod(F.xxhash64("item"), F.lit(blocks))
-    parts = (items.where(number == k).collect() for k in range(blocks))
-    return reduce(DataFrame.union, (scan([(r.item, r.text) for r in part]) for part in parts))
+                    for text, list_ in zip(batch.column("text"), lists):
+                        list_ += [{"item": known.items[n][0], "distance": d} for n, d in known.search(normalised(text.as_py() or "")).items()]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(lists, found)], [*kept, "items"])
+
+        return rows.mapInArrow(search, ", ".join(f"{c} {types[c]}" for c in [*kept, "items"]))
+
+    rows = docs.select(F.col(key).alias("key"), column(docs, "text", "string"), F.array().cast(types["items"]).alias("items"))
+    for k in range(blocks):
+        block = [(r.item, r.text) for r in items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == k).collect()]
+        rows = scan(rows, block, ["key", "text"] if k + 1 < blocks else ["key"])
+    return rows.withColumnRenamed("key", key)
+
+
+def find_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", edits: float = EDITS) -> DataFrame:
+    """A row with ``key``, ``item`` and ``distance`` for each document row and item found in it; see :func:`search_items`."""
+    return search_items(docs, benchmark, key, item, edits).select(key, F.inline("items").alias(item, "distance"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

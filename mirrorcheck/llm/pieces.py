@@ -181,7 +181,7 @@ def encode(docs: DataFrame, model: Pieces, key: str = "doc_id", dropout: float =
                 ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in names), pa.ListArray.from_arrays(pa.array(ends), pa.array(pieces))], [*names, "pieces"])
 
-    salted = docs.select(*names, F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(variants)).alias("salt of pieces"))
+    salted = docs.drop("pieces").withColumn("salt of pieces", F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(variants)))
     return salted.mapInArrow(run, ", ".join(f"`{c}` {kinds[c]}" for c in names) + ", pieces array<int>")
 
 
