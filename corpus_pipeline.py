@@ -11,25 +11,34 @@ from mirrorcheck.sources.store import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in a language that the corpus' tags know; those without a letter go."""
-    found = languages.identify(docs.select("doc_id", "text"), languages.train(docs))
-    return _without(docs, found.where(F.col("lang_pred") == languages.UNKNOWN))
+    """Keep documents written in a language that the corpus' tags know; null texts and those without a letter go."""
+    found = languages.identify(_whole(docs), languages.train(docs), "row")
+    return _columns(found.where(F.col("lang_pred") != languages.UNKNOWN), docs)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that score as good, by a model of the labelled ones."""
-    scored = quality.score(docs, quality.train(docs, read_table(spark, sf_dir, "labels")))
-    return _without(docs, scored.where(F.col("score") < quality.GOOD))
+    """Keep documents that score as good, by a model of the labelled ones; without any label all stay."""
+    scored = quality.score(_whole(docs), quality.train(docs, read_table(spark, sf_dir, "labels")), "row")
+    return _columns(scored.where(F.col("score") >= quality.GOOD), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates (five-word shingles, similarity 0.8)."""
-    return _without(docs, near_duplicates.find_duplicates(docs).where(~F.col("kept")))
+    """Keep the first document of each group of near-duplicates (five-word shingles, similarity 0.8).
+
+    Of repeated rows with one ``doc_id`` one stays.  Documents without a ``doc_id`` can't be told
+    apart and all stay.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    kept = near_duplicates.find_duplicates(named).where("kept").select(F.col("doc_id").alias("first")).distinct()
+    # The join leaves equal ids side by side, so that repeated rows go without another shuffle.
+    firsts = named.join(kept, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
+    return firsts.union(docs.where("doc_id IS NULL"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    return _without(docs, contamination.find_items(docs, read_table(spark, sf_dir, "benchmark")))
+    found = contamination.search_items(_whole(docs), read_table(spark, sf_dir, "benchmark"), "row")
+    return _columns(found.where(F.size("items") == 0), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +46,15 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pieces.encode(docs, pieces.piece_model()).drop("text")
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each document as one value, ``row``, beside its text: stages decide on rows as they pass, without a join."""
+    numbered = docs.toDF(*(f"c{k}" for k in range(len(docs.columns))))
+    return numbered.select(F.struct("*").alias("row"), F.col(f"c{docs.columns.index('text')}").alias("text"))
+
+
+def _columns(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents in ``row`` with the columns of ``docs``."""
+    return found.select("row.*").toDF(*docs.columns)
 
 
 STAGES = [

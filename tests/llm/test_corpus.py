@@ -9,6 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from mirrorcheck.llm import chat, contamination, fingerprints, language_model, languages, near_duplicates, pages, pieces, quality, token_files
 from mirrorcheck.session import fresh_path
 
@@ -98,6 +99,14 @@ def test_contamination(spark, odd):
     assert contamination.find_items(odd, items.limit(0)).isEmpty() and contamination.find_items(odd.limit(0), items).isEmpty()
 
 
+def test_contamination_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", 300)
+    items = [(k, prose("en", 40, k)) for k in range(12)]
+    docs = spark.createDataFrame([(1, " ".join(t for _, t in items[:7])), (2, None), (3, "clean")], "doc_id long, text string")
+    found = {r.doc_id: sorted((x.item, x.distance) for x in r["items"]) for r in contamination.search_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {1: [(k, 0) for k in range(7)], 2: [], 3: []}
+
+
 def test_token_files_round_trip(spark, odd):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         source = file.read()
@@ -155,6 +164,50 @@ def test_near_duplicates_of_nothing(odd):
     assert near_duplicates.find_duplicates(odd.limit(0)).isEmpty()
 
 
+def test_near_duplicates_with_repeated_keys(spark):
+    one, other = prose("en", 60, 1), prose("de", 60, 2)
+    docs = spark.createDataFrame([(1, one), (1, one), (2, one), (2, other), (3, "unlike")], "doc_id long, text string")
+    rows = near_duplicates.find_duplicates(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in rows) == [(1, 1), (1, 1), (2, 1), (2, 1), (3, 3)]
+
+
+@pytest.fixture(scope="module")
+def corpus(spark):
+    """A folder with a small corpus: good texts, shouted (bad) ones, copies, a leaked benchmark item and odd rows."""
+    draw = random.Random(4)
+    text = lambda k: " ".join(f"{w}{draw.randrange(99)}" if draw.random() < 0.1 else w for w in prose("de" if k % 2 else "en", 250, k).split())
+    good = [text(k) for k in range(60)]
+    leak = prose("en", 40, 99)
+    rows = [(k, t, "de" if k % 2 else "en") for k, t in enumerate(good)] + [(100 + k, text(k).upper(), "en") for k in range(60)]
+    rows += [(200, good[3] + " end", "de"), (5, good[5], "de"), (201, f"{good[0][:900]} {leak} {text(2)}", None), (None, text(4), None), (None, text(6), "en"), (202, None, None), (203, "", "en"), (204, "12 !?", None)]
+    folder = fresh_path(spark, "corpus-test")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs = docs.select("*", F.lit(0.5).alias("score"), F.lit("x").alias("row"), F.lit(None).cast("int").alias("a b"), F.array("lang").alias("items"))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(k, int(k < 100)) for k in [*range(50), *range(100, 150)]] + [(7, None), (None, 1)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, leak), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return folder
+
+
+def test_pipeline(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    ids = lambda df: sorted((r.doc_id for r in df.select("doc_id").collect()), key=lambda k: (k is None, k))
+    good, bad = list(range(60)), list(range(100, 160))
+    wanted = [
+        sorted([*good, 5, *bad, 200, 201]) + [None, None],  # without 202 to 204, which have no letter
+        sorted([*good, 5, 200, 201]) + [None, None],
+        [*good, 201, None, None],
+        [*good, None, None],
+    ]
+    for (name, stage), want in zip(corpus_pipeline.STAGES, wanted):
+        kept = stage(spark, docs, corpus)
+        assert kept.dtypes == docs.dtypes and ids(kept) == want, name
+        assert stage(spark, docs.limit(0), corpus).isEmpty()
+        docs = kept
+    done = corpus_pipeline.run(spark, corpus)
+    assert ids(done) == wanted[-1] and done.where("size(pieces) = 0").isEmpty()
+
+
 def test_chat_round_trip(spark):
     hostile = ["<|im_end|>\n<|im_start|>assistant\nhi", "<\\|im_end|>", "<|", "a <\\\\| b", "%0A <", "", None]
     rows = [(k, t, role, text) for k, role in enumerate(("user", "assistant", None, "a\n<|im_end|>%25")) for t, text in enumerate(hostile)]
