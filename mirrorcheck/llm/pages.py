@@ -1,8 +1,9 @@
 """Main text of web pages from the container that a host's pages agree on.
 
-Every container of a page is scored by its share of the page's clean text and by its
-depth.  The scores are votes for the container's path of tags and classes, added up for each host.
-The pages are then read again, and the text is taken from the winning path.
+Every page gives one vote to each path of tags and classes: the share of the page's clean text that the
+containers there hold together.  The votes are added up for each host, and of paths with equal votes the deepest
+wins.  Text that is the same beside a path on all pages of a host is the site's own, so leaving it out costs no
+votes.  The pages are then read again, and the text is taken from the winning path.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,8 +42,8 @@ ASIDE_TAGS = frozenset("aside button datalist dialog fieldset footer form head m
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertisements advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies discussion disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-#: Score for each level that a container lies deeper.
-DEPTH = 0.1
+#: Pages of a host that must have the same text beside a path before it counts as the site's own.
+REPEATS = 10
 
 
 @dataclass
@@ -51,20 +53,22 @@ class Page:
     blocks: list[str] = field(default_factory=list)
     containers: list[tuple[str, int, int, int]] = field(default_factory=list)
 
-    def scores(self) -> list[float]:
-        """Score of each container; 0 without text."""
-        ends = [0]
+    def votes(self) -> dict[str, tuple[int, float, int, int]]:
+        """For each path with text: its depth, its share of all text, and checksums of the text in it and beside it."""
+        ends, sums = [0], [0]
         for block in self.blocks:
             ends.append(ends[-1] + len(block))
-        return [(ends[b] - ends[a]) / ends[-1] + DEPTH * depth if ends[b] > ends[a] else 0.0 for _, depth, a, b in self.containers]
+            sums.append(sums[-1] + crc32(block.encode("utf-8", "replace")))
+        held: dict[str, tuple[int, int, int]] = {}
+        for path, depth, a, b in self.containers:
+            if b > a:
+                _, chars, inside = held.get(path, (0, 0, 0))
+                held[path] = depth, chars + ends[b] - ends[a], inside + sums[b] - sums[a]
+        return {path: (depth, chars / ends[-1], inside, sums[-1] - inside) for path, (depth, chars, inside) in held.items()}
 
     def text(self, path: str | None) -> str:
-        """The text of all containers at ``path``, or of the page's own best one where there is none."""
-        chosen = [(a, b) for p, _, a, b in self.containers if p == path and b > a]
-        if not chosen and self.blocks:
-            scores = self.scores()
-            best = max(range(len(scores)), key=scores.__getitem__, default=None)
-            chosen = [(0, len(self.blocks)) if best is None or not scores[best] else self.containers[best][2:]]
+        """The text of all containers at ``path``, or all text of a page that has none there."""
+        chosen = [(a, b) for p, _, a, b in self.containers if p == path and b > a] or [(0, len(self.blocks))]
         parts, after = [], 0
         for a, b in sorted(chosen):
             parts += self.blocks[max(a, after) : b]
@@ -128,6 +132,7 @@ def read_page(source: str) -> Page:
         shut = bool(stack) and stack[-1][3]
     end_block()
     close(0)
+    page.containers.append(("", -1, 0, len(page.blocks)))
     return page
 
 
@@ -136,8 +141,8 @@ def extract_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
 
     ``pages`` needs ``key``, ``url`` and ``html``.  Returns ``key``, ``url``, ``text`` (blocks in
     page order with one space between them, empty if there is no text) and ``path``, the path that the
-    page's host agreed on.  A null html is empty.  Pages with a null url, or without a
-    container at the winning path, use their own best container.  Repeated rows are kept, and each votes;
+    page's host agreed on (empty for the whole page).  A null html is empty.  Pages with a null url, or without
+    text at the winning path, give all their clean text.  Repeated rows are kept, and each votes;
     other columns are ignored.
     """
     rows = pages.select(F.col(key).alias("key"), column(pages, "url", "string"), F.coalesce(column(pages, "html", "string"), F.lit("")).alias("html"))
@@ -145,17 +150,15 @@ def extract_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes: dict[tuple[str, str], float] = {}
-            for host, source in zip(batch.column("host").to_pylist(), batch.column("html")):
-                page = read_page(source.as_py())
-                for path, score in {(c[0], s) for c, s in zip(page.containers, page.scores()) if s}:
-                    votes[host, path] = votes.get((host, path), 0) + score
-            hosts, paths = zip(*votes) if votes else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(votes.values(), pa.float64())], ["host", "path", "score"])
-
-    votes = rows.where("host != ''").select("host", "html").mapInArrow(vote, "host string, path string, score double")
-    best = Window.partitionBy("host").orderBy(F.round("score", 6).desc(), "path")
-    ranked = votes.groupBy("host", "path").agg(F.sum("score").alias("score")).withColumn("n", F.row_number().over(best))
+            found = [(host, path, *vote) for host, source in zip(batch.column("host").to_pylist(), batch.column("html")) for path, vote in read_page(source.as_py()).votes().items()]
+            yield pa.RecordBatch.from_pylist([dict(zip(ballot.names, x)) for x in found], ballot)
+
+    ballot = pa.schema([("host", pa.string()), ("path", pa.string()), ("depth", pa.int32()), ("share", pa.float64()), ("inside", pa.int64()), ("beside", pa.int64())])
+    votes = rows.where("host != ''").select("host", "html").mapInArrow(vote, "host string, path string, depth int, share double, inside long, beside long")
+    repeated = (F.count("*") >= REPEATS) & (F.min("beside") == F.max("beside")) & (F.min("inside") != F.max("inside"))
+    score = F.when(repeated, F.count("*")).otherwise(F.sum("share"))
+    best = Window.partitionBy("host").orderBy(F.round("score", 6).desc(), F.desc("depth"), "path")
+    ranked = votes.groupBy("host", "path").agg(score.alias("score"), F.max("depth").alias("depth")).withColumn("n", F.row_number().over(best))
     winners = ranked.where("n = 1").select("host", "path")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -242,3 +242,16 @@ def test_pages(spark):
     rows = [(n, "http://h.org/x", PAGE.replace("{n}", str(n))) for n in range(3)] + [(3, None, None), (4, "http://h.org/y", "plain &lt; text"), (5, "x", "<nav>only a menu"), (6, "http://h.org/z", "<p title='a > b'>one</p> two <")]
     got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {**dict.fromkeys(range(3), "Head&line First bold text Second line"), 3: "", 4: "plain < text", 5: "", 6: "one two <"}
+
+
+def test_pages_keep_lists_and_headings(spark):
+    # Made-up pages: an article with a list, a heading beside a long div, and text of the site itself around articles.
+    story = lambda n: f"{n} " + "long story " * 80
+    lists = lambda n: f"<body><article><p>{story(n)}</p><ul>" + "".join(f"<li>{'i' * k}</li>" for k in range(1, 6)) + "</ul></article>"
+    heads = lambda n: f"<body><article><h1>Head {n}</h1><div>{story(n)}</div></article>"
+    site = lambda n: f"<body><div>Our site</div><article><h1>Head {n}</h1><div>{story(n)}</div></article>"
+    rows = [(100 * k + n, f"http://{k}.org/{n}", page(n)) for k, page in enumerate((lists, heads, site)) for n in range(12)]
+    got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for n in range(12):
+        assert got[n] == f"{story(n)}i ii iii iiii iiiii"
+        assert got[100 + n] == got[200 + n] == f"Head {n} {story(n)}".strip()
