@@ -145,12 +145,14 @@ class UnitEncoder:
     """Encode whole texts, but equal words only once.
 
     Texts are cut where the byte-level BPE tokenizers' pattern always ends a match, so the
-    parts have the same tokens alone as together.  Up to ``most`` parts stay known.
+    parts have the same tokens alone as together.  Tokens added to the vocabulary, such as
+    ``<|endoftext|>``, are parts of their own.  Up to ``most`` parts stay known.
     """
 
     def __init__(self, tokenizer: str, most: int = 2_000_000):
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added)) or b"(?!)")
         self.clear()
 
     def clear(self) -> None:
@@ -173,6 +175,15 @@ class UnitEncoder:
         cut = lone & (data == 32) | line | letter & _SIGN[data]
         cut[1:] |= line[:-1]
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        found = self.added.search(data)
+        while found:
+            first, last = found.span()
+            inside = np.searchsorted(offsets, first, "right") == np.searchsorted(offsets, last - 1, "right")
+            if inside:  # not the end of one text and the start of the next
+                cut[first:last] = False
+                cut[first] = True
+                cut[last : last + 1] = True
+            found = self.added.search(data, last if inside else first + 1)
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
         keys, where, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
@@ -208,7 +219,7 @@ class UnitEncoder:
         """Tokens of each part; a single word goes straight to the tokenizer's merges, as its pattern would find just that."""
         merge, out, rest = self.tokenizer.model.tokenize, [], []
         for number, part in enumerate(parts):
-            if part.removeprefix(b" ").decode().isalpha():
+            if part.removeprefix(b" ").decode().isalpha() and not self.added.fullmatch(part):
                 spelled = part.decode().replace(" ", chr(_SPELLED[32])) if part.isascii() else part.decode("latin-1").translate(_SPELLED)
                 out.append([token.id for token in merge(spelled)])
             else:

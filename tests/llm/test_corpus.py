@@ -121,6 +121,18 @@ def test_token_files_round_trip(spark, odd):
         start += len(want)
 
 
+def test_token_files_know_added_tokens(spark):
+    # Made-up texts around a control string; the second and third only form it together.
+    texts = ["a  <|endoftext|>\n b don't<|endoftext|><|endoftext|>1 ", "x <|endof", "text|> y", "<|endoftext|>"]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        source = file.read()
+    tokenizer, folder = Tokenizer.from_str(source), fresh_path(spark, "token-test")
+    token_files.write_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), source, folder)
+    for row in token_files.read_tokens(spark, folder).collect():
+        want = [*tokenizer.encode(texts[row.key], add_special_tokens=False).ids, 0]
+        assert [int.from_bytes(row.ids[i : i + 4], "little") for i in range(0, len(row.ids), 4)] == want
+
+
 def test_wavelet_matrix():
     import numpy as np
 
