@@ -36,8 +36,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that hold no benchmark item."""
-    found = contamination.search_items(_whole(docs), read_table(spark, sf_dir, "benchmark"), "row")
+    """Keep documents that hold no benchmark item of 50 characters or more; shorter ones also occur by chance."""
+    found = contamination.search_items(_whole(docs), read_table(spark, sf_dir, "benchmark"), "row", shortest=contamination.PROOF_CHARS)
     return _columns(found.where(F.size("items") == 0), docs)
 
 

@@ -3,7 +3,8 @@
 An item that may differ by k edits is split into k + 1 pieces.  Wherever the item
 occurs with at most k edits, one piece at least is unchanged (the pigeonhole
 principle).  One automaton finds all pieces of all items in a single pass over a text,
-and Myers' bit-parallel edit distance confirms each place.
+and Myers' bit-parallel edit distance confirms each place.  Items are compared with whole
+words only: "no" is not in "another".
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from mirrorcheck.sources.store import read_table
 
 #: Share of an item's characters that may be edited.
 EDITS = 0.06
+#: Characters, counted without signs, from which an item in a document proves a leak; shorter ones also occur by chance.
+PROOF_CHARS = 50
 #: Items are sent to the tasks in blocks of about so many characters; a larger benchmark takes more passes.
 BLOCK_CHARS = 5_000_000
 
@@ -33,8 +36,11 @@ def normalised(text: str) -> str:
     return b" ".join(text.lower().encode("utf-8", "replace").translate(_SIGNS).split()).decode()
 
 
-def least_distance(pattern: str, text: str) -> tuple[int, int]:
-    """The smallest edit distance between ``pattern`` and any part of ``text``, and where the first such part ends."""
+def least_distance(pattern: str, text: str, words: bool = False) -> tuple[int, int]:
+    """The smallest edit distance between ``pattern`` and any part of ``text``, and where the first such part ends.
+
+    With ``words`` only parts from the start of ``text`` to before a space count.
+    """
     masks: dict[str, int] = defaultdict(int)
     for k, char in enumerate(pattern):
         masks[char] |= 1 << k
@@ -47,18 +53,18 @@ def least_distance(pattern: str, text: str) -> tuple[int, int]:
         across = (((same & plus) + plus) ^ plus) | same
         more, less = minus | ~(across | plus) & full, plus & across
         now += bool(more & last) - bool(less & last)
-        more, less = more << 1 & full, less << 1 & full
+        more, less = (more << 1 | words) & full, less << 1 & full
         plus, minus = less | ~(down | more) & full, more & down
-        if now < best[0]:
+        if now < best[0] and (not words or text[at : at + 1] == " "):
             best = now, at
     return best
 
 
 class Items:
-    """Normalised benchmark items and the automaton of their pieces."""
+    """Normalised benchmark items of at least ``shortest`` characters, with a space on both sides, and the automaton of their pieces."""
 
-    def __init__(self, items: list[tuple[object, str]], edits: float):
-        self.items = [(name, text, int(len(text) * edits)) for name, text in ((n, normalised(t)) for n, t in items) if text]
+    def __init__(self, items: list[tuple[object, str]], edits: float, shortest: int = 1):
+        self.items = [(name, f" {text} ", int(len(text) * edits)) for name, text in ((n, normalised(t)) for n, t in items) if len(text) >= max(shortest, 1)]
         places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
@@ -70,7 +76,8 @@ class Items:
         self.pieces.make_automaton()
 
     def search(self, text: str) -> dict[int, int]:
-        """Items found in a normalised text, with their smallest distance."""
+        """Items found in a normalised text, with their smallest distance from whole words."""
+        text = f" {text} "
         found: dict[int, int] = {}
         tried: set[tuple[int, int]] = set()
         for end, (length, places) in self.pieces.iter(text):
@@ -83,18 +90,22 @@ class Items:
                 if text.startswith(item, max(start, 0)):
                     found[number] = 0
                 elif budget:
-                    distance, _ = least_distance(item, text[max(0, start - budget) : start + len(item) + budget])
-                    if distance <= min(budget, found.get(number, budget)):
-                        found[number] = distance
+                    most = min(budget, found.get(number, budget))
+                    if least_distance(item, text[max(0, start - budget) : start + len(item) + budget])[0] <= most:
+                        firsts = [k + 1 for k in range(max(0, start - budget), start + budget + 1) if text[k : k + 1] == " "]
+                        distance = min((least_distance(item[1:-1], text[k : k + len(item) + budget], words=True)[0] for k in firsts), default=most + 1)
+                        if distance <= most:
+                            found[number] = distance
         return found
 
 
-def search_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", edits: float = EDITS) -> DataFrame:
+def search_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", edits: float = EDITS, shortest: int = 1) -> DataFrame:
     """The benchmark items inside each whole document.
 
     Returns ``key`` and ``items`` for every row: an array with the ``item`` and its
-    ``distance``, the fewest edits between the item and a part of the text.  Case, white
-    space and ASCII signs don't count.  Items with the same text are all
+    ``distance``, the fewest edits between the item and whole words of the text.  Case, white
+    space and ASCII signs don't count.  Items with fewer than ``shortest`` characters, counted
+    without signs, are not searched.  Items with the same text are all
     reported.  Null or empty texts match nothing on either side; an empty benchmark
     gives empty arrays.  Repeated rows are kept; other columns are ignored.
     """
@@ -107,7 +118,7 @@ def search_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", ite
         """Add a block's items to those that each row has already."""
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known = Items(block, edits)
+            known = Items(block, edits, shortest)
             for batch in batches:
                 lists = batch.column("items").to_pylist()
                 if len(known.pieces):

@@ -99,6 +99,15 @@ def test_contamination(spark, odd):
     assert contamination.find_items(odd, items.limit(0)).isEmpty() and contamination.find_items(odd.limit(0), items).isEmpty()
 
 
+def test_contamination_matches_whole_words(spark, tmp_path):
+    long = prose("en", 40, 9)
+    docs = spark.createDataFrame([(1, "Another one, you know"), (2, "Oh no!"), (3, f"x {long}"), (4, f"other{long}ness")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "No"), (8, long)], "item_id long, text string")
+    assert sorted(map(tuple, contamination.find_items(docs, items).collect())) == [(2, 7, 0), (3, 8, 0), (4, 8, 9)]
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_uncontaminated(spark, docs, str(tmp_path)).collect()) == [1, 2]
+
+
 def test_contamination_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(contamination, "BLOCK_CHARS", 300)
     items = [(k, prose("en", 40, k)) for k in range(12)]
