@@ -22,6 +22,8 @@ from mirrorcheck.sources.store import read_table
 
 _NEVER = np.int32(2**31 - 1)
 _BLANK = "▁"
+#: Words that are cut at once with dropout, which bounds a task's memory.
+BLOCK_WORDS = 50_000
 
 
 class Pieces:
@@ -130,7 +132,10 @@ class Pieces:
         return out, sums(length, sizes)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, salts: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of all documents and their number in each; equal words of documents with one salt are cut once."""
+        """Pieces of all documents and their number in each.
+
+        With ``dropout`` every word is cut by its document's salt and its place there; without, equal words are cut once.
+        """
         full = np.flatnonzero(np.diff(offsets))
         data = np.insert(data, offsets[full], 32)  # a text starts like a word after a blank
         begins = offsets[full] + np.arange(len(full))
@@ -144,15 +149,26 @@ class Pieces:
         ends = np.append(starts[1:], len(data))
         words = np.zeros(len(salts), np.int64)
         words[full] = np.diff(np.append(np.searchsorted(starts, begins), len(starts)))
-        keys = hash_spans(data, starts, ends) ^ np.repeat(salts, words)
-        keys, where, which = np.unique(keys, return_index=True, return_inverse=True)
+        if dropout:
+            keys = mix(np.repeat(salts, words) + ragged(np.zeros_like(words), words).astype(np.uint64))
+            parts = []
+            for a in range(0, len(starts), BLOCK_WORDS):
+                some = slice(a, a + BLOCK_WORDS)
+                own = data[starts[some][0] : ends[some][-1]]
+                parts.append(self._cut(own, (ends - starts)[some], keys[some], dropout))
+            pieces, sizes = map(np.concatenate, zip(*parts))
+            return pieces, sums(sizes, words)
+        keys, where, which = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         length = (ends - starts)[where]
-        own = data[ragged(starts[where], length)]
-        points = np.frombuffer(own.tobytes().decode().encode("utf-32-le"), np.uint32)
-        pieces, sizes = self.segment(self.characters[points], sums((own & 0xC0 != 0x80).astype(np.int64), length), keys, dropout)
+        pieces, sizes = self._cut(data[ragged(starts[where], length)], length, keys, dropout)
         first = np.cumsum(sizes) - sizes
         return pieces[ragged(first[which], sizes[which])], sums(sizes[which], words)
 
+    def _cut(self, data: np.ndarray, length: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of consecutive words of so many bytes, and their number in each."""
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        return self.segment(self.characters[points], sums((data & 0xC0 != 0x80).astype(np.int64), length), keys, dropout)
+
     def decode(self, pieces: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of the texts, and their offsets."""
         data, first, length = self.spellings
@@ -162,12 +178,12 @@ class Pieces:
         return np.delete(text, blank), offsets - np.concatenate(([0], np.cumsum(sizes > 0)))
 
 
-def encode(docs: DataFrame, model: Pieces, key: str = "doc_id", dropout: float = 0.1, seed: int = 0, variants: int = 8) -> DataFrame:
+def encode(docs: DataFrame, model: Pieces, key: str = "doc_id", dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Add ``pieces``, the piece ids of every whole text.
 
     ``dropout`` is the share of candidate merges to skip; with 0 the pieces are those of
-    the library.  ``key``, hashed with ``seed``, assigns each document one of ``variants``
-    ways to cut words.  Null and empty texts have no pieces.  All rows and other columns are
+    the library.  Which merges are skipped depends on ``seed``, the document's ``key`` and text, and the
+    word's place in it, so that each occurrence of a word is cut anew.  Null and empty texts have no pieces.  All rows and other columns are
     kept; a column named ``pieces`` is replaced.
     """
     names = [c for c in docs.columns if c != "pieces"]
@@ -176,12 +192,12 @@ def encode(docs: DataFrame, model: Pieces, key: str = "doc_id", dropout: float =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in slices(batch):
-                salts = mix(rows.column("salt of pieces").to_numpy().astype(np.uint64) + np.uint64(seed << 8))
+                salts = rows.column("salt of pieces").to_numpy().view(np.uint64)
                 pieces, sizes = model.encode(data, offsets, salts, dropout)
                 ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in names), pa.ListArray.from_arrays(pa.array(ends), pa.array(pieces))], [*names, "pieces"])
 
-    salted = docs.drop("pieces").withColumn("salt of pieces", F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(variants)))
+    salted = docs.drop("pieces").withColumn("salt of pieces", F.xxhash64(key, "text", F.lit(seed)))
     return salted.mapInArrow(run, ", ".join(f"`{c}` {kinds[c]}" for c in names) + ", pieces array<int>")
 
 

@@ -254,6 +254,17 @@ def test_pieces(odd):
     assert cuts[0] == cuts[1] != cuts[2]
 
 
+def test_pieces_cut_each_occurrence_anew(spark):
+    model = pieces.piece_model()
+    docs = spark.createDataFrame([(k, "understanding " * 200) for k in range(3)], "doc_id long, text string")
+    rows = pieces.encode(docs, model, dropout=0.3).collect()
+    names = [(name or "").replace("▁", " ") for name in model.names]
+    for row in rows:
+        cuts = "|".join(names[i] for i in row.pieces).split("| ")
+        assert len(set(cuts)) > 8
+    assert len({tuple(r.pieces) for r in rows}) == 3
+
+
 PAGE = """<html><head><title>t</title></head><body><header>Site</header><div class="cookie-notice">We use cookies</div>
 <nav><a href="/">Home</a></nav><div class="post{n}"><h1>Head&amp;line</h1><p>First <b>b</b>old&nbsp;text<p>Second<script>"</p>"</script><br>line
 <form>Name</form><div class="comments">Nice!</div></div><aside>More</aside><footer>(c)</footer>"""
