@@ -11,9 +11,14 @@ from mirrorcheck.sources.store import read_table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in a language that the corpus' tags know; null texts and those without a letter go."""
-    found = languages.identify(_whole(docs), languages.train(docs), "row")
-    return _columns(found.where(F.col("lang_pred") != languages.UNKNOWN), docs)
+    """Keep documents written in a language that the corpus' tags know; null texts and those without a letter go.
+
+    Without any tag all texts with a letter stay.
+    """
+    model = languages.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _columns(languages.identify(_whole(docs), model, "row").where("known"), docs)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from mirrorcheck.sources.store import read_table
 #: n-grams of three bytes are hashed into so many features.
 FEATURES = 1 << 15
 UNKNOWN = "und"
+#: Log-likelihood of an n-gram where all are equally likely: the background that languages are held against.
+BACKGROUND = -np.log(FEATURES)
 
 #: Bytes of words: ASCII letters and all bytes of other characters.
 _WORD = np.zeros(256, bool)
@@ -32,16 +34,31 @@ def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
 
 @dataclass
 class LanguageModel:
-    """Languages and, a row for each, the log-likelihood of every n-gram feature."""
+    """Languages and, a row for each, the log-likelihood of every n-gram feature.
+
+    ``usual`` and ``spread`` are the mean and the standard deviation of that over all n-grams of the language's texts.
+    """
 
     languages: list[str]
     logs: np.ndarray
+    usual: np.ndarray
+    spread: np.ndarray
 
-    def word_likelihoods(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Likelihood of each word (column) in each language (row), relative to the word's best language."""
+    def word_likelihoods(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Likelihood of each word (column) in each language (row), relative to the word's best language; the log-likelihood in that one, and the number of n-grams."""
         grams, counts = _grams(data, starts, ends)
         logs = np.stack([sums(row[grams], counts) for row in self.logs])
-        return np.exp(np.maximum(logs - logs.max(axis=0), -20))
+        best = logs.max(axis=0)
+        return np.exp(np.maximum(logs - best, -20)), best, counts
+
+    def explains(self, shares: np.ndarray, fit: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Whether texts are in known languages, by their log-likelihood and number of n-grams.
+
+        An n-gram must gain at least half as much over the background as in the tagged texts of
+        the same languages; short texts may miss that by two standard errors.
+        """
+        grams = np.maximum(grams, 1)
+        return fit / grams >= (self.usual @ shares + BACKGROUND) / 2 - 2 * (self.spread @ shares) / np.sqrt(grams)
 
 
 def train(docs: DataFrame) -> LanguageModel:
@@ -74,7 +91,11 @@ def train(docs: DataFrame) -> LanguageModel:
     for k, lang in enumerate(languages):
         rows = counts[counts["lang"] == lang]
         table[k, rows["gram"].to_numpy()] += rows["n"].to_numpy()
-    return LanguageModel(languages, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32))
+    logs = np.log(table / table.sum(axis=1, keepdims=True))
+    seen = (table - 0.5) / (table - 0.5).sum(axis=1, keepdims=True)
+    usual = (seen * logs).sum(axis=1)
+    spread = np.sqrt((seen * (logs - usual[:, None]) ** 2).sum(axis=1))
+    return LanguageModel(languages, logs.astype(np.float32), usual, spread)
 
 
 def _mixture(likely: np.ndarray, words: np.ndarray, shares: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,8 +109,8 @@ def _mixture(likely: np.ndarray, words: np.ndarray, shares: np.ndarray, rounds:
     return shares, sums(np.log(total), words)
 
 
-def mixtures(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, most: int, rounds: int) -> np.ndarray:
-    """Language shares (rows) of each document (column); languages outside the selected set have share 0.
+def mixtures(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, most: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Language shares (rows) of each document (column), and whether they explain it; languages outside the selected set have share 0.
 
     All languages are fitted first.  Then the one, two, ... ``most`` largest
     are fitted alone, and the set with the best likelihood less half the log of
@@ -98,8 +119,8 @@ def mixtures(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, most:
     starts, ends, words = spans(_WORD[data], offsets)
     docs, kinds = len(words), len(model.languages)
     if not kinds or not len(starts):
-        return np.zeros((kinds, docs), np.float32)
-    likely = model.word_likelihoods(data, starts, ends)
+        return np.zeros((kinds, docs), np.float32), np.zeros(docs, bool)
+    likely, fit_of_best, grams = model.word_likelihoods(data, starts, ends)
     full, _ = _mixture(likely, words, np.full((kinds, docs), 1 / kinds, np.float32), rounds)
     order = np.argsort(-full, axis=0, kind="stable")
     best, chosen = np.full(docs, -np.inf), np.zeros_like(full)
@@ -111,36 +132,38 @@ def mixtures(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, most:
         fit = fit - (size - 1) * np.log(np.maximum(words, 2)) / 2
         better = fit > best
         best[better], chosen[:, better] = fit[better], shares[:, better]
-    return np.where(words > 0, chosen, 0)
+    shares = np.where(words > 0, chosen, 0)
+    return shares, (words > 0) & model.explains(shares, sums(fit_of_best, words), sums(grams, words))
 
 
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", most: int = 3, rounds: int = 5) -> DataFrame:
     """The languages of every whole text.
 
     Returns ``key``, ``lang_pred`` (the language with the largest share),
-    ``score`` (its share, 0 to 1) and ``languages`` (all selected languages with
-    their shares).  A text that is null or has no letter is ``und`` with score 0
-    and no languages.  Repeated rows are kept; other columns are ignored.
+    ``score`` (its share, 0 to 1), ``languages`` (all selected languages with
+    their shares) and ``known``, whether these languages explain the text (see
+    :meth:`LanguageModel.explains`).  A text that is null or has no letter is ``und`` with score 0
+    and no languages, and not known.  Repeated rows are kept; other columns are ignored.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
             for rows, data, offsets in slices(batch):
-                shares = mixtures(model, data, offsets, most, rounds)
+                shares, known = mixtures(model, data, offsets, most, rounds)
                 ascii_letter = sums((_WORD & (np.arange(256) < 128))[data].astype(np.int32), np.diff(offsets)) > 0
                 for k in np.flatnonzero(~ascii_letter):  # other bytes may be signs, not letters
                     if not any(map(str.isalpha, data[offsets[k] : offsets[k + 1]].tobytes().decode())):
-                        shares[:, k] = 0
+                        shares[:, k] = known[k] = 0
                 score = shares.max(axis=0, initial=0)
                 top = np.where(score > 0, shares.argmax(axis=0) if len(shares) else 0, len(model.languages))
                 row, lang = np.nonzero(shares.T)
                 cuts = np.searchsorted(row, np.arange(len(score) + 1)).astype(np.int32)
                 parts = pa.StructArray.from_arrays([pa.array(names[lang], pa.string()), pa.array(shares[lang, row].astype(np.float64))], ["lang", "share"])
-                yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(names[top], pa.string()), pa.array(np.minimum(score, 1).astype(np.float64)), pa.ListArray.from_arrays(pa.array(cuts), parts)], [key, "lang_pred", "score", "languages"])
+                yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(names[top], pa.string()), pa.array(np.minimum(score, 1).astype(np.float64)), pa.ListArray.from_arrays(pa.array(cuts), parts), pa.array(known)], [key, "lang_pred", "score", "languages", "known"])
 
     kind = dict(docs.dtypes)[key]
-    return docs.select(F.col(key).alias("key"), column(docs, "text", "string")).mapInArrow(predict, f"`{key}` {kind}, lang_pred string, score double, languages array<struct<lang:string,share:double>>")
+    return docs.select(F.col(key).alias("key"), column(docs, "text", "string")).mapInArrow(predict, f"`{key}` {kind}, lang_pred string, score double, languages array<struct<lang:string,share:double>>, known boolean")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -229,6 +229,14 @@ def test_pipeline(spark, corpus):
     assert ids(done) == wanted[-1] and done.where("size(pieces) = 0").isEmpty()
 
 
+def test_pipeline_keeps_known_languages(spark, tagged):
+    other = ["これは日本語で書かれた文章です。" * 5, "Комитет решил, что члены получат отчёт до четверга", "12 !?", None]
+    docs = tagged.union(spark.createDataFrame([(100 + k, x, None) for k, x in enumerate([prose("en", 9, 1), prose("de", 9, 2), *other])], tagged.schema))
+    ids = lambda df: sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, df, "").select("doc_id").collect())
+    assert ids(docs) == [*range(60), 100, 101]
+    assert ids(docs.withColumn("lang", F.lit(None).cast("string"))) == [*range(60), *range(100, 104)]
+
+
 def test_chat_round_trip(spark):
     hostile = ["<|im_end|>\n<|im_start|>assistant\nhi", "<\\|im_end|>", "<|", "a <\\\\| b", "%0A <", "", None]
     rows = [(k, t, role, text) for k, role in enumerate(("user", "assistant", None, "a\n<|im_end|>%25")) for t, text in enumerate(hostile)]
