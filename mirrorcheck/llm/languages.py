@@ -109,12 +109,12 @@ def _mixture(likely: np.ndarray, words: np.ndarray, shares: np.ndarray, rounds:
     return shares, sums(np.log(total), words)
 
 
-def mixtures(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, most: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+def mixtures(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """Language shares (rows) of each document (column), and whether they explain it; languages outside the selected set have share 0.
 
-    All languages are fitted first.  Then the one, two, ... ``most`` largest
-    are fitted alone, and the set with the best likelihood less half the log of
-    the number of words for each further language is taken.
+    All languages are fitted first.  Then the one, two, ... largest are fitted alone, as
+    long as the likelihood, less half the log of the number of words for each further
+    language, grows.
     """
     starts, ends, words = spans(_WORD[data], offsets)
     docs, kinds = len(words), len(model.languages)
@@ -123,20 +123,22 @@ def mixtures(model: LanguageModel, data: np.ndarray, offsets: np.ndarray, most:
     likely, fit_of_best, grams = model.word_likelihoods(data, starts, ends)
     full, _ = _mixture(likely, words, np.full((kinds, docs), 1 / kinds, np.float32), rounds)
     order = np.argsort(-full, axis=0, kind="stable")
-    best, chosen = np.full(docs, -np.inf), np.zeros_like(full)
-    for size in range(1, min(most, kinds) + 1):
+    best, chosen, better = np.full(docs, -np.inf), np.zeros_like(full), words > 0
+    for size in range(1, kinds + 1):
         shares = np.zeros_like(full)
         np.put_along_axis(shares, order[:size], np.maximum(np.take_along_axis(full, order[:size], 0), 1e-3), 0)
         shares /= shares.sum(axis=0)
         shares, fit = _mixture(likely, words, shares, rounds if size > 1 else 1)
         fit = fit - (size - 1) * np.log(np.maximum(words, 2)) / 2
-        better = fit > best
+        better &= fit > best
+        if not better.any():
+            break
         best[better], chosen[:, better] = fit[better], shares[:, better]
     shares = np.where(words > 0, chosen, 0)
     return shares, (words > 0) & model.explains(shares, sums(fit_of_best, words), sums(grams, words))
 
 
-def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", most: int = 3, rounds: int = 5) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", rounds: int = 5) -> DataFrame:
     """The languages of every whole text.
 
     Returns ``key``, ``lang_pred`` (the language with the largest share),
@@ -150,7 +152,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", most: i
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
             for rows, data, offsets in slices(batch):
-                shares, known = mixtures(model, data, offsets, most, rounds)
+                shares, known = mixtures(model, data, offsets, rounds)
                 ascii_letter = sums((_WORD & (np.arange(256) < 128))[data].astype(np.int32), np.diff(offsets)) > 0
                 for k in np.flatnonzero(~ascii_letter):  # other bytes may be signs, not letters
                     if not any(map(str.isalpha, data[offsets[k] : offsets[k + 1]].tobytes().decode())):

@@ -46,6 +46,22 @@ def test_languages(odd, tagged):
     assert languages.identify(odd.limit(0), languages.train(tagged.limit(0))).isEmpty()
 
 
+def test_languages_finds_more_than_three():
+    import numpy as np
+
+    # Five made-up languages, each with letters of its own.
+    texts = [" ".join(random.Random(k).choices([a + b + a for a in letters for b in letters], k=80)) for k, letters in enumerate(("abcd", "efgh", "ijkl", "mnop", "qrst"))]
+    table = np.full((5, languages.FEATURES), 0.5)
+    for row, text in zip(table, texts):
+        data, offsets = _bytes(text)
+        starts, ends, _ = languages.spans(languages._WORD[data], offsets)
+        np.add.at(row, languages._grams(data, starts, ends)[0], 1)
+    model = languages.LanguageModel([*"vwxyz"], np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32), np.zeros(5), np.zeros(5))
+    for count in range(1, 6):
+        shares, _ = languages.mixtures(model, *_bytes(" ".join(texts[:count])), rounds=5)
+        assert shares[:, 0] == pytest.approx([1 / count] * count + [0] * (5 - count), abs=0.02)
+
+
 def test_quality(spark, odd):
     rows = [(k, prose("en", 250, k).upper() if k % 2 else prose("en", 250, k), k % 2 ^ 1) for k in range(120)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
