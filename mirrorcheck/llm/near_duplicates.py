@@ -165,15 +165,18 @@ def components(links: DataFrame) -> DataFrame:
 
     Every step ties the neighbours of each id to the smallest of them, first those
     above the id, then those below, until only stars are left.  The smallest
-    ids themselves have no row.
+    ids themselves have no row.  An id with a thousandth of all links or more, of which there
+    can be only some thousands, is looked up where its links lie instead of gathering them in one task.
     """
 
     def tie(near: DataFrame, side: str) -> DataFrame:
-        low = near.groupBy("a").agg(F.min("b").alias("low"))
-        joined = near.join(low, "a")
+        low = near.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        hot = F.col("n") > max(100, now[0] // 1000)
+        marked = near.join(F.broadcast(low.where(hot).drop("n")), "a", "left")
+        joined = marked.where("low IS NOT NULL").unionByName(marked.where("low IS NULL").drop("low").join(low.where(~hot).drop("n"), "a"))
         if side == "above":
             return joined.where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
-        return joined.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low)
+        return joined.where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b")).union(low.drop("n"))
 
     def state(x: DataFrame) -> tuple:
         return tuple(x.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())

@@ -95,3 +95,30 @@ def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     if full.any():
         out[..., full] = np.add.reduceat(values, (np.cumsum(counts) - counts)[full], axis=-1)
     return out
+
+
+class Memo:
+    """Numbers known keys (64-bit hashes) in the order they came, as sorted runs that at least halve in length."""
+
+    def __init__(self) -> None:
+        self.runs: list[tuple[np.ndarray, np.ndarray]] = []
+        self.size = 0
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, or -1."""
+        numbers = np.full(len(keys), -1)
+        for known, number in self.runs:
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            numbers = np.where(known[at] == keys, number[at], numbers)
+        return numbers
+
+    def add(self, keys: np.ndarray) -> np.ndarray:
+        """Number new distinct keys, which ascend."""
+        numbers = self.size + np.arange(len(keys))
+        self.size += len(keys)
+        self.runs.append((keys, numbers.astype(np.int32)))
+        while len(self.runs) > 1 and len(self.runs[-1][0]) * 2 > len(self.runs[-2][0]):
+            merged, number = (np.concatenate(x) for x in zip(*(self.runs.pop() for _ in range(2))))
+            order = np.argsort(merged)
+            self.runs.append((merged[order], number[order]))
+        return numbers

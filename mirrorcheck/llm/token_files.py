@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mirrorcheck.llm.text import column, hash_spans, ragged, slices, sums
+from mirrorcheck.llm.text import Memo, column, hash_spans, ragged, slices, sums
 from mirrorcheck.session import checkpointed, fresh_path
 from mirrorcheck.sources.store import read_table
 
@@ -141,23 +141,35 @@ _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _SPELLED = dict(zip((b for b in range(256) if b not in _PRINTED), range(256, 512)))
 
 
+def word_cuts(data: np.ndarray) -> np.ndarray:
+    """Where a single blank or line end stands between two characters of text, and after that line end."""
+    before = np.concatenate(([32, 32], data[:-1])).astype(np.uint8)
+    last, lead = before[1:], before[:-1]
+    accented = (last >= 128) & (lead >= 0xC3) & (lead < 0xE0)
+    lone = (_INK[last] | accented) & np.append(_SOLID[data[1:]], False)
+    line = lone & (data == 10)
+    cut = lone & (data == 32) | line
+    cut[1:] |= line[:-1]
+    return cut
+
+
 class UnitEncoder:
     """Encode whole texts, but equal words only once.
 
     Texts are cut where the byte-level BPE tokenizers' pattern always ends a match, so the
     parts have the same tokens alone as together.  Tokens added to the vocabulary, such as
-    ``<|endoftext|>``, are parts of their own.  Up to ``most`` parts stay known.
+    ``<|endoftext|>``, are parts of their own, or plain text if ``plain``.  Up to ``most`` parts stay known.
     """
 
-    def __init__(self, tokenizer: str, most: int = 2_000_000):
+    def __init__(self, tokenizer: str, most: int = 2_000_000, plain: bool = False):
         self.tokenizer, self.most = Tokenizer.from_str(tokenizer), most
-        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.tokenizer.encode_special_tokens = plain
+        added = [] if plain else sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.added = re.compile(b"|".join(map(re.escape, added)) or b"(?!)")
         self.clear()
 
     def clear(self) -> None:
-        #: Sorted hashes of known parts with their numbers, in runs that at least halve in length.
-        self.runs: list[tuple[np.ndarray, np.ndarray]] = []
+        self.known = Memo()
         self.first, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
@@ -167,13 +179,8 @@ class UnitEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
         before = np.concatenate(([32, 32], data[:-1])).astype(np.uint8)
         last, lead = before[1:], before[:-1]
-        accented = (last >= 128) & (lead >= 0xC3) & (lead < 0xE0)
         letter = _LETTER[last] | (last >= 128) & (lead == 0xC3) & (last != 0x97) & (last != 0xB7)
-        solid = np.append(_SOLID[data[1:]], False)
-        lone = (_INK[last] | accented) & solid
-        line = lone & (data == 10)
-        cut = lone & (data == 32) | line | letter & _SIGN[data]
-        cut[1:] |= line[:-1]
+        cut = word_cuts(data) | letter & _SIGN[data]
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         found = self.added.search(data)
         while found:
@@ -196,23 +203,15 @@ class UnitEncoder:
         """The numbers of the parts with these ascending hashes, after encoding those that are new."""
         if len(self.size) + len(keys) > self.most:
             self.clear()
-        numbers = np.full(len(keys), -1)
-        for known, number in self.runs:
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            numbers = np.where(known[at] == keys, number[at], numbers)
+        numbers = self.known.find(keys)
         new = np.flatnonzero(numbers < 0)
         if len(new):
             found = self._tokens([data[a:b].tobytes() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
             size = np.array(list(map(len, found)), np.int32)
-            numbers[new] = len(self.size) + np.arange(len(new))
+            numbers[new] = self.known.add(keys[new])
             self.first = np.concatenate((self.first, (len(self.ids) + np.cumsum(size) - size).astype(np.uint32)))
             self.size = np.concatenate((self.size, size))
             self.ids = np.concatenate((self.ids, np.fromiter((i for x in found for i in x), np.uint32)))
-            self.runs.append((keys[new], numbers[new].astype(np.int32)))
-            while len(self.runs) > 1 and len(self.runs[-1][0]) * 2 > len(self.runs[-2][0]):
-                merged, number = (np.concatenate(x) for x in zip(*(self.runs.pop() for _ in range(2))))
-                order = np.argsort(merged)
-                self.runs.append((merged[order], number[order]))
         return numbers
 
     def _tokens(self, parts: list[bytes]) -> list[list[int]]:
