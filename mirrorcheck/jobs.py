@@ -35,6 +35,7 @@ from mirrorcheck.sources import cells as cellsrc
 from mirrorcheck.sources.inputs import DEFAULT_PEER, Inputs
 from mirrorcheck.session import checkpointed, fresh_path, stable_path
 from mirrorcheck.streaming import incremental as S
+from mirrorcheck.streaming.store import state_folder
 
 ROW = list(ops.ROW)
 CELL_KEY = [*ROW, "family", "qualifier"]
@@ -42,6 +43,10 @@ CELL_KEY = [*ROW, "family", "qualifier"]
 # Time range used by the range job: 2026-11-30 00:00 to 2026-12-01 00:00 UTC.
 RANGE_START_MS = 1795996800000
 RANGE_END_MS = 1796083200000
+# When the source was read, and its replica: 2026-12-01 00:00 and 06:00 UTC.
+SOURCE_READ_MS = 1796083200000
+REPLICA_READ_MS = 1796104800000
+HOUR_MS = 3_600_000
 # Families kept by the family-filter job.
 FILTER_FAMILIES = ["p", "t"]
 
@@ -361,8 +366,6 @@ MONTH_HOURS = 720
 # Key range of the range job, as bytes: keys from "20" up to, not including, "40".
 RANGE_START_ROW = b"20"
 RANGE_STOP_ROW = b"40"
-# Writes at or after this moment (2026-12-01 00:00 UTC) came after the source was read.
-SOURCE_READ_MS = 1796083200000
 # Share of source rows kept by the sampled verification.
 SAMPLE_FRACTION = 0.1
 
@@ -578,32 +581,50 @@ def _replica_stream(spark: SparkSession, root: str, peer_id: str = DEFAULT_PEER)
     return _stream(spark, root, "rep_cells").where(F.col("peer_id") == peer_id).select(*cellsrc.CELL_COLUMNS)
 
 
+def _both_streams(spark: SparkSession, root: str) -> DataFrame:
+    source = _stream(spark, root, "src_cells").select(*cellsrc.CELL_COLUMNS).withColumn("side", F.lit("source"))
+    return source.unionByName(_replica_stream(spark, root).withColumn("side", F.lit("replica")))
+
+
+def _state(spark: SparkSession, job: str, root: str, *names: str) -> str:
+    return state_folder(spark, job, root, [f"{root.rstrip('/')}/{name}.parquet" for name in names])
+
+
 def stream_latest_cells(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Newest source versions maintained from a stream of cell versions.
 
     ``state`` is the folder of the stream's checkpoint and stored tables; a
-    run with the same folder goes on where the last one stopped.
+    run with the same folder goes on where the last one stopped.  By default that is the job's last run over
+    this input, unless a file that it read has changed or gone: then the input is a new dump.
     """
-    state = state or stable_path(spark, "stream-latest", root)
+    state = state or _state(spark, "stream-latest", root, "src_cells")
     return S.stream_latest_cells(spark, _stream(spark, root, "src_cells"), state, _validator(Inputs(spark, root)))
 
 
 def stream_missing_rows(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Source rows the replica still lacks while replica cells stream in; see :func:`stream_latest_cells` for ``state``."""
-    i, state = Inputs(spark, root), state or stable_path(spark, "stream-missing", root)
+    i, state = Inputs(spark, root), state or _state(spark, "stream-missing", root, "rep_cells")
     return S.stream_missing_rows(spark, ops.latest_cells(i.src()), _replica_stream(spark, root), state, _validator(i))
 
 
 def stream_verify_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Per-table verdict counts kept current as source cells stream in; see :func:`stream_latest_cells` for ``state``."""
-    i, state = Inputs(spark, root), state or stable_path(spark, "stream-verify", root)
+    i, state = Inputs(spark, root), state or _state(spark, "stream-verify", root, "src_cells", "rep_cells")
     verdicts = S.stream_verify(spark, _stream(spark, root, "src_cells"), ops.latest_cells(i.rep()), state, _validator(i))
     return verdicts.groupBy("table_name").agg(*verdict_count_aggs())
 
 
 def upsert_verdicts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """A stored verdict table merged batch by batch from both sides' cells; see :func:`stream_latest_cells` for ``state``."""
-    source = _stream(spark, root, "src_cells").select(*cellsrc.CELL_COLUMNS).withColumn("side", F.lit("source"))
-    both = source.unionByName(_replica_stream(spark, root).withColumn("side", F.lit("replica")))
-    state = state or stable_path(spark, "upsert-verdicts", root)
-    return S.stream_verify(spark, both, None, state, _validator(Inputs(spark, root)))
+    state = state or _state(spark, "upsert-verdicts", root, "src_cells", "rep_cells")
+    return S.stream_verify(spark, _both_streams(spark, root), None, state, _validator(Inputs(spark, root)))
+
+
+def lost_writes(spark: SparkSession, root: str, state: str | None = None, now_ms: int = REPLICA_READ_MS, allowed_ms: int = 12 * HOUR_MS) -> DataFrame:
+    """Writes to replicated families that peer 1 still lacks after the allowed time, watched as both sides stream in.
+
+    By default the watch ends when the replica was read; see :func:`stream_latest_cells` for ``state``.
+    """
+    i, state = Inputs(spark, root), state or _state(spark, "lost-writes", root, "src_cells", "rep_cells")
+    replicated = i.catalog.where("replicated")
+    return S.lost_writes(spark, _both_streams(spark, root), state, lambda batch: cellsrc.valid_cells(batch, replicated), now_ms, allowed_ms)

@@ -12,6 +12,8 @@ from mirrorcheck.plans.verify import verify_table
 from mirrorcheck.sources.cells import CELL_COLUMNS, valid_cells
 from mirrorcheck.sources.inputs import Inputs
 from mirrorcheck.streaming import incremental as S
+from mirrorcheck.streaming import store
+from mirrorcheck.streaming.store import StoredTable
 
 
 def write_parts(df, folder, parts, seed, which=None):
@@ -21,6 +23,13 @@ def write_parts(df, folder, parts, seed, which=None):
         sliced.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"part{p}"))
 
 
+def plain_lost_writes(i, now_ms=jobs.REPLICA_READ_MS - 12 * jobs.HOUR_MS):
+    column = ["table_name", "row_key", "family", "qualifier"]
+    kept = valid_cells(i.raw("src_cells").select(*CELL_COLUMNS), i.catalog.where("replicated"))
+    replica = i.rep().groupBy(*column).agg(F.max("ts").alias("replica_ts"))
+    return kept.where(F.col("ts") <= now_ms).select(*column, "ts").distinct().join(replica, column, "left").where("replica_ts IS NULL OR replica_ts < ts")
+
+
 @pytest.fixture(scope="module")
 def many_files(spark, small_dir):
     """The input tables with both cell tables stored as folders of three files."""
@@ -40,6 +49,7 @@ def test_streams_equal_their_batch_jobs(spark, small_dir, many_files, table):
         (jobs.stream_missing_rows, jobs.missing_rows(spark, root)),
         (jobs.stream_verify_counts, jobs.verify_all_tables(spark, root).where("source_rows > 0").select("table_name", "good_rows", "bad_rows", "updated_rows")),
         (jobs.upsert_verdicts, jobs.verify_table(spark, root).drop("possibly_deleted")),
+        (jobs.lost_writes, plain_lost_writes(Inputs(spark, root))),
     ]
     for stream, batch in pairs:
         want = sorted(batch.collect())
@@ -77,16 +87,61 @@ def test_stop_between_the_writes_of_a_batch_loses_nothing(spark, small_dir, monk
     def run():
         return S.stream_verify(spark, stream, None, os.path.join(work, "state"), lambda b: valid_cells(b, i.catalog))
 
-    write, writes = S.append_batch, []
+    write, writes = StoredTable.add, []
 
-    def stopping(rows, path, batch_id):
-        writes.append(path)
+    def stopping(table, rows, batch_id):
+        writes.append(table.path)
         if len(writes) == 5:
             raise OSError("stopped for the test")
-        write(rows, path, batch_id)
+        write(table, rows, batch_id)
 
-    monkeypatch.setattr(S, "append_batch", stopping)
+    monkeypatch.setattr(StoredTable, "add", stopping)
     with pytest.raises(Exception, match="stopped for the test"):
         run()
     want = verify_table(i.src(), i.rep()).select("table_name", "row_key", "verdict", "reason")
     assert sorted(run().collect()) == sorted(want.collect())
+
+
+CELL = "table_name string, row_key binary, family string, qualifier binary, ts bigint, value binary, side string"
+
+
+def test_lost_writes_are_withdrawn_when_they_arrive(spark, tmp_path, monkeypatch):
+    """Cells of one column arrive in several runs, one of them after the table was merged."""
+    monkeypatch.setattr(store, "MERGE_EVERY", 2)
+
+    def run(side, *versions, now=100):
+        rows = [("t", b"r", "f", b"q", ts, b"v", side) for ts in versions]
+        spark.createDataFrame(rows, CELL).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(CELL).parquet(f"{tmp_path}/in")
+        found = S.lost_writes(spark, stream, f"{tmp_path}/state", lambda cells: cells.where("ts IS NOT NULL"), now, 10)
+        return sorted((r.ts, r.replica_ts) for r in found.collect())
+
+    assert run("source", 10, 20, 20, None, 95) == [(10, None), (20, None)]  # 95 is still under way
+    assert run("replica", 10) == [(20, 10)]
+    assert run("source", 5, 30) == [(20, 10), (30, 10)]  # 5 was overwritten before it was read
+    assert run("replica", 25) == [(30, 25)]
+    assert run("replica", 30, now=200) == [(95, 30)]
+    assert run("replica", 99, now=200) == run("source", 1, now=200) == []
+
+
+def test_a_new_dump_starts_a_new_state(spark, small_dir, tmp_path):
+    for name in ("table_families", "peers"):
+        os.symlink(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    cells = spark.read.parquet(f"{small_dir}/src_cells.parquet")
+    for share in (1.0, 0.3):  # the second dump replaces the first and holds less
+        cells.sample(share, seed=1).write.mode("overwrite").parquet(f"{tmp_path}/src_cells.parquet")
+        for _ in range(2):
+            assert sorted(jobs.stream_latest_cells(spark, str(tmp_path)).collect()) == sorted(jobs.latest_cells(spark, str(tmp_path)).collect())
+
+
+def test_a_batch_reads_only_its_own_buckets(spark, tmp_path):
+    rows = spark.range(1000).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    table = StoredTable(spark, str(tmp_path), "key long, value long", ["key"], lambda rows: rows.groupBy("key").agg(F.max_by("value", "batch").alias("value")))
+    for batch in range(18):  # the sixteenth merges the table
+        table.add(rows.withColumn("value", F.col("value") + batch), batch)
+    one = rows.where("key = 7").select("key")
+    bucket = one.select(table._bucket()).first().bucket
+    for file in tmp_path.glob("*/batch=*/bucket=*/*.parquet"):
+        if f"bucket={bucket}/" not in str(file) or not {"merged", "batch=16", "batch=17"} & {*file.parts}:
+            file.write_bytes(b"unreadable")
+    assert [tuple(r) for r in table.read(17, one).collect()] == [(7, 14 + 17)]
