@@ -1,6 +1,7 @@
 """Runnable jobs: each takes ``(spark, root)`` and returns a DataFrame.
 
-``root`` is a folder holding the input tables as ``<name>.parquet``:
+``root`` is a folder holding the input tables as ``<name>.parquet``, a ``Folder`` with
+tables in another format, or the name of a database (streams read Parquet folders only):
 ``src_cells``, ``rep_cells``, ``table_families``, ``peers``,
 ``verify_runs``, ``account_src`` and ``account_rep``.  Replica-side jobs read
 peer ``'1'`` unless they say otherwise.  Jobs that write take the folder as an
@@ -509,9 +510,8 @@ def verify_replication_report(spark: SparkSession, root: str, out: str | None =
     A rerun replaces the report.  The counts come from the same pass.
     """
     i = Inputs(spark, root)
-    verdicts = R.write_report(V.verify_table(i.src(), i.rep(), keep_cells=True), out or stable_path(spark, "verify-report", root))
-    written = F.count_if(F.col("verdict") != C.GOOD).alias("report_rows")
-    counts = verdicts.groupBy("table_name").agg(*verdict_count_aggs(), written)
+    counts = R.write_report(V.verify_table(i.src(), i.rep(), keep_cells=True), out or stable_path(spark, "verify-report", root))
+    counts = counts.withColumn("report_rows", F.col("bad_rows") + F.col("updated_rows"))
     return fill_groups(i.tables(), counts, ["table_name"], counts.columns[1:])
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mirrorcheck.functions.compare import BAD, GOOD, UPDATED
 from mirrorcheck.functions.render import render_bytes, render_row
 from mirrorcheck.operators.cells import ROW
+from mirrorcheck.operators.counts import verdict_counts
 from mirrorcheck.session import checkpointed
 
 
@@ -49,16 +50,18 @@ def updated_rows(classified: DataFrame, row: Sequence[str] = ROW) -> DataFrame:
     )
 
 
-def write_report(classified: DataFrame, path: str, fmt: str = "parquet", row: Sequence[str] = ROW) -> DataFrame:
-    """Write the non-good rows to ``path`` and return all rows' verdicts: ``row`` and ``verdict``.
+def write_report(classified: DataFrame, path: str | None = None, fmt: str = "parquet", row: Sequence[str] = ROW, by: Sequence[str] = ("table_name",)) -> DataFrame:
+    """Good, bad and updated rows per group; with a ``path``, the rows that aren't good are also written there.
 
-    Rows are classified once and cut down to their verdict and, unless they are
-    good, their texts; the report and any counts both come from that checkpoint.  The report is
+    For a report, rows are classified once and cut down to their verdict and, unless they are
+    good, their texts; the report and the counts both come from that checkpoint.  The report is
     partitioned by verdict and replaces an earlier one at the same path.
     """
+    if path is None:
+        return verdict_counts(classified, by)
     bad = F.col("verdict") != GOOD
     texts = {"key_text": render_bytes("row_key"), "src_row": render_row("src_cells"), "rep_row": render_row("rep_cells")}
     slim = checkpointed(classified.select(*row, "verdict", "reason", *(F.when(bad, text).alias(name) for name, text in texts.items())))
     report = slim.where(bad).select(*row, "key_text", "verdict", "reason", "src_row", "rep_row")
     report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("verdict").format(fmt).save(path)
-    return slim.select(*row, "verdict")
+    return verdict_counts(slim, by)

@@ -54,8 +54,8 @@ def _digest(cells: DataFrame) -> dict[str, tuple]:
     return {r.table_name: (r.n, r.hashes) for r in sums.collect()}
 
 
-def copy_tables(spark: SparkSession, cells: DataFrame, catalog: DataFrame, database: str, folder: str) -> DataFrame:
-    """Write one table for each table of the catalog into a new ``database`` and return all copies, opened by name.
+def copy_tables(spark: SparkSession, cells: DataFrame, catalog: DataFrame, database: str, folder: str, format: str = "parquet") -> DataFrame:
+    """Write one table for each table of the catalog into a new ``database``, in ``format``, and return all copies, opened by name.
 
     ``cells`` are computed once, into ``folder``/cells; the database lies in ``folder``/tables.
     A table without cells is created empty.  Raises if a table exists already or a copy doesn't
@@ -67,7 +67,7 @@ def copy_tables(spark: SparkSession, cells: DataFrame, catalog: DataFrame, datab
     copies = staged.limit(0)
     for table in sorted(r.table_name for r in catalog.select("table_name").distinct().collect()):
         name = f"`{database}`.`{table}`"
-        staged.where(F.col("table_name") == table).write.saveAsTable(name, format="parquet")
+        staged.where(F.col("table_name") == table).write.saveAsTable(name, format=format)
         copies = copies.union(spark.table(name).select(*CELL_COLUMNS))
     if _digest(copies) != _digest(staged):
         raise RuntimeError(f"the tables in {database} differ from the cells to copy")

@@ -11,14 +11,16 @@ absorbed by the map-side partial aggregation of shuffle 1.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorcheck.functions import compare as C
 from mirrorcheck.operators.cells import ROW, filter_families, filter_time_range, latest_cells
-from mirrorcheck.operators.counts import fill_groups
+from mirrorcheck.operators.counts import fill_groups, verdict_count_aggs
 from mirrorcheck.operators.pairs import pairs_from_cells, with_reason, with_verdict
+from mirrorcheck.sources.cells import scan_cells
 
 
 def scoped(cells: DataFrame, start_time: int | None, end_time: int | None, families: Sequence[str] | None) -> DataFrame:
@@ -108,3 +110,17 @@ def verify_all_tables(src_cells: DataFrame, rep_cells: DataFrame, tables: DataFr
     counts = reconcile_counts(src_cells, rep_cells)
     cols = ["source_rows", "replica_rows", "good_rows", "bad_rows", "updated_rows", "missing_rows", "replica_only_rows"]
     return fill_groups(tables, counts.select("table_name", *cols), ["table_name"], cols)
+
+
+def verify_named_tables(spark: SparkSession, source: str, replica: str, tables: Sequence[str]) -> DataFrame:
+    """Verify tables against those of the same names elsewhere: verdict counts and missing rows, zeros for empty tables.
+
+    ``source`` and ``replica`` are databases or folders, each in any format.  A table that either
+    lacks is an error.
+    """
+    counts = []
+    for table in tables:
+        pairs = verify_pairs(scan_cells(spark, source, table), scan_cells(spark, replica, table))
+        missing = F.count_if(F.col("rep_cells").isNull()).alias("missing_rows")
+        counts.append(pairs.agg(*verdict_count_aggs(), missing).select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, counts)

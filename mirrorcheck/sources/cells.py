@@ -8,15 +8,24 @@ a family that its table declares, so such rows are the only valid ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorcheck.sources.store import small
+from mirrorcheck.sources.store import open_table, small
 
 CELL_COLUMNS = ["table_name", "row_key", "family", "qualifier", "ts", "value"]
 REPLICA_COLUMNS = ["peer_id"] + CELL_COLUMNS
 
 
+def scan_cells(spark: SparkSession, place: str, table: str) -> DataFrame:
+    """All cells of one store table, opened by its name in a database or a folder (see :func:`~mirrorcheck.sources.store.open_table`).
+
+    The table may lack the column ``table_name``, since its own name says it.
+    """
+    cells = open_table(spark, place, table)
+    return cells.withColumn("table_name", F.lit(table)).select(*CELL_COLUMNS)
+
+
 def catalog_families(catalog: DataFrame) -> DataFrame:
     """Distinct ``(table_name, family)`` pairs of the family catalog."""
     return catalog.select("table_name", "family").distinct()

@@ -11,9 +11,31 @@ from pyspark.sql import functions as F
 SMALL_TABLE_ROWS = 100_000
 
 
+class Folder(str):
+    """The path of a folder of tables in ``format``, each stored as ``<name>.<format>``."""
+
+    kind: str
+
+    def __new__(cls, path: str, format: str) -> Folder:
+        folder = super().__new__(cls, path)
+        folder.kind = format
+        return folder
+
+
+def open_table(spark: SparkSession, place: str, name: str, suffix: str = "") -> DataFrame:
+    """Table ``name`` of a database, or of a folder given as a path (or a :class:`Folder`, for formats other than Parquet).
+
+    A place without a slash is a database, also one in another catalog (``catalog.database``).
+    A table that doesn't exist is an error.
+    """
+    if "/" not in place and not isinstance(place, Folder):
+        return spark.table(".".join(f"`{part}`" for part in (*place.split("."), name)))
+    return spark.read.format(getattr(place, "kind", "parquet")).load(f"{place.rstrip('/')}/{name}{suffix}")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Input table ``name``: ``<root>/<name>.parquet``, or as :func:`open_table` finds it."""
+    return open_table(spark, root, name, f".{getattr(root, 'kind', 'parquet')}")
 
 
 # Outcome of earlier size checks, per application and plan: the same catalog
