@@ -26,9 +26,12 @@ from mirrorcheck.operators.counts import count_rows, fill_groups, verdict_count_
 from mirrorcheck.plans import accounts as A
 from mirrorcheck.plans import breakdowns as B
 from mirrorcheck.plans import copies
+from mirrorcheck.plans import digests
+from mirrorcheck.plans import faults
 from mirrorcheck.plans import health as H
 from mirrorcheck.plans import migration
 from mirrorcheck.plans import reverify as RV
+from mirrorcheck.plans import timeline
 from mirrorcheck.plans import runs as RUNS
 from mirrorcheck.plans import verify as V
 from mirrorcheck.sources import accounts
@@ -501,6 +504,36 @@ def conflict_text_forms(spark: SparkSession, root: str) -> DataFrame:
     return H.conflict_text_forms(diff_cells(spark, root))
 
 
+def diff_by_digests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The cells of :func:`diff_cells`, found by comparing digests of both sides first.
+
+    Snapshots of both sides are written to the new folder ``out``; cells are then read only where digests differ.
+    """
+    i, out = Inputs(spark, root), out or fresh_path(spark, "snapshots")
+    for side, cells in (("source", i.src()), ("replica", i.rep())):
+        digests.write_snapshot(cells, f"{out}/{side}")
+    return digests.diff_snapshots(spark, f"{out}/source", f"{out}/replica")
+
+
+def fault_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of key prefix, column family and hour in which peer 1 has clearly more faults than in the whole table."""
+    i = Inputs(spark, root)
+    return faults.fault_patterns(faults.faulty_units(i.src(), i.rep()))
+
+
+def verdict_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict counts per table as of every full hour of November 2026."""
+    i = Inputs(spark, root)
+    return timeline.verdict_timeline(i.src(), i.rep(), MONTH_START_MS + HOUR_MS, MONTH_HOURS)
+
+
+def replication_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """When peer 1 began and ceased to lose writes in November 2026, per table."""
+    i = Inputs(spark, root)
+    src = cellsrc.source_cells(i.raw("src_cells"), i.catalog.where("replicated"))
+    return timeline.replication_incidents(src, i.rep(), i.tables(), MONTH_START_MS, MONTH_HOURS)
+
+
 # ---------------------------------------------------------------- reports and re-checks
 
 

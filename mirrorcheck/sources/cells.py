@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mirrorcheck.sources.store import open_table, small
 
 CELL_COLUMNS = ["table_name", "row_key", "family", "qualifier", "ts", "value"]
+CELL_SCHEMA = "table_name string, row_key binary, family string, qualifier binary, ts bigint, value binary"
 REPLICA_COLUMNS = ["peer_id"] + CELL_COLUMNS
 
 

@@ -25,10 +25,9 @@ from pyspark.sql.types import StructType
 
 from mirrorcheck.operators.cells import ROW, latest_cells
 from mirrorcheck.operators.pairs import pairs_from_cells, with_reason, with_verdict
-from mirrorcheck.sources.cells import CELL_COLUMNS
+from mirrorcheck.sources.cells import CELL_COLUMNS, CELL_SCHEMA
 from mirrorcheck.streaming.store import StoredTable
 
-CELLS = "table_name string, row_key binary, family string, qualifier binary, ts bigint, value binary"
 WRITES = "table_name string, row_key binary, family string, qualifier binary, ts bigint, side string"
 COLUMN = [*ROW, "family", "qualifier"]
 VERDICTS = "table_name string, row_key binary, verdict string, reason string"
@@ -46,7 +45,7 @@ class StateDir:
 
 def stored_cells(spark: SparkSession, path: str) -> StoredTable:
     """Newest version of every column among all batches."""
-    return StoredTable(spark, path, CELLS, ROW, latest_cells)
+    return StoredTable(spark, path, CELL_SCHEMA, ROW, latest_cells)
 
 
 def stored_verdicts(spark: SparkSession, path: str) -> StoredTable:
