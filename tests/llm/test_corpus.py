@@ -311,3 +311,32 @@ def test_pages_keep_lists_and_headings(spark):
     for n in range(12):
         assert got[n] == f"{story(n)}i ii iii iiii iiiii"
         assert got[100 + n] == got[200 + n] == f"Head {n} {story(n)}".strip()
+
+
+STORY = "a long story " * 40
+FRAMES = {
+    "class of a container names a sidebar": ('<body><div class="container has-sidebar"><p>{}</p><div class="sidebar">More to read</div></div>', ""),
+    "post open for comments": ('<body><div class="hentry comments-open"><p>{}</p></div><div id="comments"><p>' + "I disagree. " * 90 + "</p></div>", ""),
+    "share buttons": ('<body><section class="with-share-buttons"><p>{}</p><div class="share">Share this</div></section>', ""),
+    "page inside a form": ('<form id="aspnetForm"><select><option>Pick one</select><div id="main"><p>{}</p></div><button>Send</button></form>', ""),
+    "self-closed picture": ("<article><p>{}<svg width='9'/> and so on</p><svg><title>Icon</title></svg></article>", " and so on"),
+    "title without a head": ("<title>The site</title><article><p>{}</p></article>", ""),
+    "name of the site beside an article": ("<body><div>Our site</div><article><p>{}</p></article>", ""),
+}
+
+
+@pytest.mark.parametrize("pages_of_host", [1, 12])
+def test_pages_keep_articles_in_odd_frames(spark, pages_of_host):
+    """Made-up pages in the frames of common publishing systems, on small and large hosts."""
+    rows = [(100 * k + n, f"http://{k}.org/{n}", frame.format(f"{n} {STORY}")) for k, (frame, _) in enumerate(FRAMES.values()) for n in range(pages_of_host)]
+    got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for k, (name, (_, after)) in enumerate(FRAMES.items()):
+        for n in range(pages_of_host):
+            assert got[100 * k + n] == f"{n} {STORY}".strip() + after, name
+
+
+def test_pages_odd_tables(spark):
+    rows = [(1, "http://h.org/1", f"<article>{STORY}</article>", "x", 2.0)] * 2 + [(2, "http://h.org/2", "<p>" + "word " * 200_000, "x", 2.0)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string, text string, path double")
+    assert sorted((r.page_id, len(r.text)) for r in pages.extract_text(frame).collect()) == [(1, len(STORY) - 1)] * 2 + [(2, 999_999)]
+    assert pages.extract_text(frame.limit(0)).isEmpty()
