@@ -102,12 +102,27 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
     return formatted.withColumn("turns", parse(F.col("formatted")))
 
 
+def learned_texts(formatted: Column, mask: Column) -> Column:
+    """What ``mask`` counts for the loss in each turn of a formatted conversation, without escapes."""
+
+    def under(turn: Column, number: Column) -> Column:
+        turn = F.concat(F.lit(START), turn)
+        runs = [F.get(mask, number * 3 + k) for k in range(3)]
+        firsts = [F.lit(1), runs[0]["chars"] + 1, runs[0]["chars"] + runs[1]["chars"] + 1]
+        return unescape(F.concat(*(F.when(run["in_loss"], F.substr(turn, first, run["chars"])).otherwise("") for run, first in zip(runs, firsts))))
+
+    return F.transform(_turns(formatted), under)
+
+
 def conversation_digests(formatted: DataFrame, key: str = "conv_id") -> DataFrame:
-    """Checksums of all turns, and of the learned text, as read back from formatted conversations."""
-    turns = read_conversations(formatted.select(key, "formatted"))
+    """Checksums of all turns as the parser reads them back, and of all text under the loss mask.
+
+    ``round_trips`` says whether the parser recovered the source.
+    """
+    turns = read_conversations(formatted.select(key, "formatted", "mask", "round_trips"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.transform(F.filter("turns", lambda t: t["in_loss"]), lambda t: t["text"]), "")
+    turns = turns.withColumn("learned", F.array_join(learned_texts(F.col("formatted"), F.col("mask")), ""))
     return turns.select(
-        key, F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
-        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
-    )
+        key, F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"), "round_trips",
+    )

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorcheck.llm.text import column
+from mirrorcheck.session import checkpointed
 from mirrorcheck.sources.store import read_table
 
 #: Share of an item's characters that may be edited.
@@ -131,7 +132,8 @@ def search_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", ite
     rows = docs.select(F.col(key).alias("key"), column(docs, "text", "string"), F.array().cast(types["items"]).alias("items"))
     for k in range(blocks):
         block = [(r.item, r.text) for r in items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == k).collect()]
-        rows = scan(rows, block, ["key", "text"] if k + 1 < blocks else ["key"])
+        # Written between passes, so that a task holds one block of items at a time.
+        rows = checkpointed(scan(rows, block, ["key", "text"])) if k + 1 < blocks else scan(rows, block, ["key"])
     return rows.withColumnRenamed("key", key)
 
 

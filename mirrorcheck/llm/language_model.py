@@ -1,13 +1,13 @@
 """Language-model scores from a weighted backoff automaton.
 
-The model is a smoothed bigram model over words.  As an automaton it has a state for
-the word just read and a root state; an arc for each bigram of the corpus carries
-its log-probability, and every state has a failure arc to the root, with the
-backoff weight, for words that never followed it.
+The model is a smoothed n-gram model over words.  As an automaton it has a state for each history of
+up to ``order - 1`` words, the empty one being the root.  An arc for each n-gram of the corpus carries
+its log-probability.  Every other state has a failure arc, with the backoff weight, to the history without its
+first word, for words that never followed it.
 
 The corpus' n-grams need not fit anywhere.  Documents are dealt into batches.
 Each batch asks for the counts of just its own n-grams: packed arrays of n-gram hashes go
-to blocks of the hash range, each block adds them up and answers each batch, and
+to blocks of the hash range, each block adds them up and answers the batches that asked, and
 the batch builds the part of the automaton that its documents can reach.
 """
 
@@ -20,23 +20,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorcheck.llm.text import LOWER, SPACE, column, hash_spans, mix, slices, spans, sums
+from mirrorcheck.llm.text import LOWER, SPACE, column, hash_spans, mix, ragged, slices, spans, sums
+from mirrorcheck.session import checkpointed
 from mirrorcheck.sources.store import read_table
 
 #: Bytes of text in a batch, on average.
 BATCH_BYTES = 6_000_000
 
-#: How many observations the unigram estimate counts for in a word's successors.
+#: Words in the longest n-grams.
+ORDER = 3
+#: How many observations the estimate of the shorter history counts for in a state's successors.
 PRIOR = 500.0
 
 _END = np.uint64(0x2545F4914F6CDD1D)
-_PAIR = np.uint64(1 << 63)
+_LONGER = np.uint64(1 << 63)
 
 
 class Batch:
-    """The tokens of some documents and their distinct n-grams."""
+    """The tokens of some documents and their distinct n-grams.
 
-    def __init__(self, table: pa.Table):
+    ``grams[k]`` numbers the n-gram of ``k + 1`` words that ends at each token, among all distinct
+    n-grams, words first; it is -1 where the text has too few words before it.
+    """
+
+    def __init__(self, table: pa.Table, order: int):
         parts, sizes = [], []
         for _, data, offsets in slices(table):
             data = LOWER[data]
@@ -49,22 +56,28 @@ class Batch:
             sizes.append(words + 1)
         tokens, self.sizes = np.concatenate(parts), np.concatenate(sizes)
         trained = np.repeat(table.column("trained").to_numpy(), self.sizes)
-        follows = np.ones(len(tokens), bool)
-        follows[np.cumsum(self.sizes) - self.sizes] = False
-        later = np.flatnonzero(follows)
-        self.words, self.word = np.unique(tokens & ~_PAIR, return_inverse=True)
-        self.pairs, self.pair = np.unique(mix(tokens[later - 1] * np.uint64(3) + tokens[later]) | _PAIR, return_inverse=True)
-        self.word_counts = np.bincount(self.word, trained, len(self.words)).astype(np.int64)
-        self.pair_counts = np.bincount(self.pair, trained[later], len(self.pairs)).astype(np.int64)
-        self.later = later
+        place = ragged(np.zeros_like(self.sizes), self.sizes)
+        words, word = np.unique(tokens & ~_LONGER, return_inverse=True)
+        self.words, self.grams = len(words), [word]
+        hashes, ends, value = [], [], tokens
+        for k in range(1, order):
+            value = np.concatenate((value[:1], mix(value[:-1] * np.uint64(3) + tokens[1:])))
+            ends.append(np.flatnonzero(place >= k))
+            hashes.append(value[ends[-1]] | _LONGER)
+        longer, which = np.unique(np.concatenate(hashes), return_inverse=True) if hashes else (words[:0], word[:0])
+        for at, some in zip(ends, np.split(which, np.cumsum([*map(len, ends)])[:-1])):
+            self.grams.append(np.full(len(tokens), -1))
+            self.grams[-1][at] = self.words + some
+        self.keys = np.concatenate((words, longer))
+        self.counts = sum(np.bincount(x[x >= 0], trained[x >= 0], len(self.keys)) for x in self.grams).astype(np.int64)
 
     def requests(self, batch: int, bits: int) -> pa.Table:
-        """A row for each block: 48 bits of every n-gram hash, and its count in the batch's training texts."""
-        keys, counts = np.concatenate((self.words, self.pairs)), np.concatenate((self.word_counts, self.pair_counts))
-        cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
-        short = (keys << np.uint64(bits) >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]
-        rows = [(short[a:b].tobytes(), *_packed(counts[a:b])) for a, b in zip(cuts, cuts[1:])]
-        columns = [pa.array([batch] * len(rows), pa.int64()), pa.array(range(len(rows)), pa.int32()), *(pa.array(x, pa.binary()) for x in zip(*rows))]
+        """A row for each block that has some: 48 bits of every n-gram hash, and its count in the batch's training texts."""
+        cuts = np.searchsorted(self.keys >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
+        short = (self.keys << np.uint64(bits) >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]
+        blocks = np.flatnonzero(np.diff(cuts))
+        rows = [(short[a:b].tobytes(), *_packed(self.counts[a:b])) for a, b in zip(cuts[blocks], cuts[blocks + 1])]
+        columns = [pa.array([batch] * len(rows), pa.int64()), pa.array(blocks, pa.int32()), *(pa.array(x, pa.binary()) for x in zip(*rows))]
         return pa.Table.from_arrays(columns, ["batch", "block", "keys", "counts", "large"])
 
 
@@ -101,48 +114,43 @@ def _answers(table: pa.Table, bits: int) -> pa.Table:
 
 
 class Automaton:
-    """States are words by number; -1 is the root.
+    """The part of the automaton that a batch's documents can reach, from the whole corpus' counts.
 
-    ``root`` has the log-probability of each word alone, ``fail`` the weight of each
-    state's failure arc, and ``arcs`` the log-probability of each known bigram, by
-    ``state * len(root) + word``.
+    For each n-gram of the batch, ``arcs`` has the log-probability of its last word after the others (not a
+    number if the corpus lacks it) and ``fails`` the weight of its failure arc as a state.
     """
 
-    def __init__(self, root: np.ndarray, fail: np.ndarray, arcs: dict[int, float]):
-        self.root, self.fail, self.arcs = root.tolist(), fail.tolist(), arcs
-
-    def score(self, words: list[int]) -> float:
-        """Read the words from left to right and add up the weights of all arcs taken."""
-        root, fail, arc, size = self.root, self.fail, self.arcs.get, len(self.root)
-        state, total = -1, 0.0
-        for word in words:
-            if state >= 0:
-                weight = arc(state * size + word)
-                if weight is None:
-                    weight = fail[state] + root[word]  # the failure arc leads to the root, which knows all words
-            else:
-                weight = root[word]
+    def __init__(self, batch: Batch, counts: np.ndarray, known: int, seen: int, prior: float):
+        self.grams = batch.grams
+        chance = (counts + 0.5) / (seen + 0.5 * (known + 1))
+        for shorter, longer in zip(batch.grams, batch.grams[1:]):
+            at = np.flatnonzero(longer >= 0)
+            gram, state, rest = longer[at], shorter[at - 1], shorter[at]
+            chance[gram] = np.where(counts[gram] > 0, (counts[gram] + prior * chance[rest]) / (counts[state] + prior), np.nan)
+        self.arcs, self.fails = np.log10(chance), np.log10(prior / (counts + prior))
+
+    def score(self, first: int, last: int) -> float:
+        """Read a document's tokens from left to right and add up the weights of all arcs taken."""
+        arcs = [np.where(x[first:last] < 0, np.nan, self.arcs[x[first:last]]).tolist() for x in self.grams]
+        fails = [self.fails[x[first:last]].tolist() for x in self.grams[:-1]]
+        state, top, total = 0, len(arcs) - 1, 0.0
+        for k in range(last - first):
+            weight = arcs[state][k]
+            while weight != weight:  # no such arc: fail to the state with one word less
+                state -= 1
+                total += fails[state][k - 1]
+                weight = arcs[state][k]
             total += weight
-            state = word
+            if state < top:
+                state += 1
         return total
 
 
-def _automaton(batch: Batch, words: np.ndarray, pairs: np.ndarray, known: int, seen: int, prior: float) -> Automaton:
-    """The arcs that the batch's documents can take, from the whole corpus' counts."""
-    chance = (words + 0.5) / (seen + 0.5 * (known + 1))
-    before, after = np.empty(len(pairs), np.int64), np.empty(len(pairs), np.int64)
-    before[batch.pair], after[batch.pair] = batch.word[batch.later - 1], batch.word[batch.later]
-    arcs = np.flatnonzero(pairs)
-    before, after = before[arcs], after[arcs]
-    weights = np.log10((pairs[arcs] + prior * chance[after]) / (words[before] + prior))
-    return Automaton(np.log10(chance), np.log10(prior / (words + prior)), dict(zip((before * len(words) + after).tolist(), weights.tolist())))
-
-
-def score_texts(docs: DataFrame, trained: F.Column, key: str = "doc_id", prior: float = PRIOR) -> DataFrame:
+def score_texts(docs: DataFrame, trained: F.Column, key: str = "doc_id", prior: float = PRIOR, order: int = ORDER) -> DataFrame:
     """Score every whole text with a model of all texts for which ``trained`` is true.
 
     Tokens are runs of non-space characters with A-Z in lower case, and one end
-    token.  Returns ``key``, ``n_tokens``, ``n_known`` (tokens that occur in training),
+    token.  ``order`` is the number of words in the longest n-grams.  Returns ``key``, ``n_tokens``, ``n_known`` (tokens that occur in training),
     ``train_tokens``, ``base_score`` (log10 probability by words alone) and ``score``
     (log10 probability by the automaton).  A null text is empty: just the end
     token.  A null ``trained`` is false.  Repeated rows are kept and counted each; other
@@ -156,27 +164,27 @@ def score_texts(docs: DataFrame, trained: F.Column, key: str = "doc_id", prior:
     dealt = docs.withColumn("batch", F.pmod(F.xxhash64("key"), F.lit(batches)))
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        return Batch(table).requests(key[0].as_py(), bits)
+        return Batch(table, order).requests(key[0].as_py(), bits)
 
     def answer(table: pa.Table) -> pa.Table:
         return _answers(table, bits)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        batch, answers = Batch(table), answers.sort_by("block")
+        batch, answers = Batch(table, order), answers.sort_by("block")
         counts = np.concatenate([_unpacked(c.as_py(), x.as_py()) for c, x in zip(answers.column("counts"), answers.column("large"))])
-        words, pairs = np.split(counts, [len(batch.words)])
-        once = dict(zip(answers.column("block").to_pylist(), zip(answers.column("known").to_pylist(), answers.column("seen").to_pylist())))
-        known, seen = map(sum, zip(*once.values()))
-        automaton = _automaton(batch, words, pairs, known, seen, prior)
+        automaton = Automaton(batch, counts, known, seen, prior)
         ends = np.cumsum(batch.sizes)
-        scores = [automaton.score(batch.word[a:b].tolist()) for a, b in zip((ends - batch.sizes).tolist(), ends.tolist())]
-        base = sums(np.array(automaton.root)[batch.word], batch.sizes)
-        n_known = sums((words[batch.word] > 0).astype(np.int64), batch.sizes)
+        scores = [automaton.score(a, b) for a, b in zip((ends - batch.sizes).tolist(), ends.tolist())]
+        base = sums(automaton.arcs[batch.grams[0]], batch.sizes)
+        n_known = sums((counts[batch.grams[0]] > 0).astype(np.int64), batch.sizes)
         return pa.Table.from_arrays([table.column("key"), pa.array(batch.sizes), pa.array(n_known), pa.array(np.full(len(base), seen)), pa.array(base), pa.array(scores, pa.float64())], names)
 
     names = [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     requests = dealt.groupBy("batch").applyInArrow(ask, "batch long, block int, keys binary, counts binary, large binary")
     answers = requests.groupBy("block").applyInArrow(answer, "batch long, block int, counts binary, large binary, known long, seen long")
+    answers = checkpointed(answers)
+    each = answers.groupBy("block").agg(F.first("known").alias("known"), F.first("seen").alias("seen"))
+    known, seen = (x or 0 for x in each.agg(F.sum("known"), F.sum("seen")).first())
     return dealt.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

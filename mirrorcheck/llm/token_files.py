@@ -12,11 +12,9 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +27,7 @@ from mirrorcheck.sources.store import read_table
 #: Tokens after which a shard is closed.
 SHARD_TOKENS = 4_000_000
 _MAGIC = b"WAVELET1"
+SHARDS = "shard string, content binary"
 
 
 class WaveletMatrix:
@@ -237,41 +236,36 @@ _encoders: dict[str, UnitEncoder] = {}
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str, key: str = "doc_id", end: int = 0) -> None:
     """Write the token ids of all whole texts, in ascending order of ``key``, to shard files in ``folder``.
 
-    ``tokenizer`` is the JSON text of a byte-level BPE tokenizer, ``folder`` a new folder on
-    storage that all executors share.  Every document ends with the id ``end``; null and empty
-    texts have only that.  Repeated rows are written each.  ``key`` must be an integer and not null.  Shard
-    names ascend with the keys, and a task that runs again replaces its own files.
+    ``tokenizer`` is the JSON text of a byte-level BPE tokenizer, ``folder`` a new folder on any storage
+    that Spark can write to.  Every document ends with the id ``end``; null and empty
+    texts have only that.  Repeated rows are written each.  ``key`` must be an integer and not null.  A file is a
+    Parquet file with one row: the ``shard``, whose names ascend with the keys, and its packed ``content``.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders.setdefault(tokenizer, None) or UnitEncoder(tokenizer)
         _encoders[tokenizer] = encoder  # words stay known to the tasks that follow in this process
-        store, path = fs.FileSystem.from_uri(folder if "://" in folder else "file://" + re.sub("^file:", "", folder))
-        store.create_dir(path)
         held: list[tuple[np.ndarray, ...]] = []
         shard = 0
 
-        def close() -> None:
-            name = f"{path}/{TaskContext.get().partitionId():07d}-{shard:05d}"
-            part = f"{name}.{TaskContext.get().taskAttemptId()}.part"
-            with store.open_output_stream(part) as out:
-                out.write(pack(*map(np.concatenate, zip(*held))))
-            store.move(part, f"{name}.tokens")
+        def close() -> pa.RecordBatch:
+            content = pack(*map(np.concatenate, zip(*held)))
             held.clear()
+            return pa.RecordBatch.from_arrays([pa.array([f"{TaskContext.get().partitionId():07d}-{shard:05d}"]), pa.array([content], pa.binary())], ["shard", "content"])
 
         for batch in batches:
             for rows, data, offsets in slices(batch):
                 ids, sizes = encoder.encode(data, offsets)
                 held.append((rows.column("key").to_numpy(), sizes + 1, np.insert(ids, np.cumsum(sizes), end)))
                 if sum(len(x[2]) for x in held) >= SHARD_TOKENS:
-                    close()
+                    yield close()
                     shard += 1
         if held:
-            close()
-        yield from ()
+            yield close()
 
     ordered = docs.select(F.col(key).cast("long").alias("key"), column(docs, "text", "string")).repartitionByRange("key").sortWithinPartitions("key")
-    ordered.mapInArrow(write, "done int").write.format("noop").mode("overwrite").save()
+    shards = ordered.mapInArrow(write, SHARDS)
+    shards.write.option("maxRecordsPerFile", 1).option("compression", "uncompressed").parquet(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,15 +273,15 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            for shard, content in zip(batch.column("shard").to_pylist(), batch.column("content")):
                 keys, sizes, matrix = unpack(content.as_buffer().to_pybytes())
                 ids, ends = matrix.ids().astype("<u4"), np.cumsum(sizes)
                 for first in range(0, len(keys), 1000):
                     part = slice(first, first + 1000)
                     rows = [ids[b - n : b].tobytes() for b, n in zip(ends[part], sizes[part])]
-                    yield pa.RecordBatch.from_arrays([pa.array([os.path.basename(path)] * len(rows)), pa.array(np.arange(first, first + len(rows))), pa.array(keys[part]), pa.array(sizes[part]), pa.array(rows, pa.binary())], ["shard", "number", "key", "n_tokens", "ids"])
+                    yield pa.RecordBatch.from_arrays([pa.array([shard] * len(rows)), pa.array(np.arange(first, first + len(rows))), pa.array(keys[part]), pa.array(sizes[part]), pa.array(rows, pa.binary())], ["shard", "number", "key", "n_tokens", "ids"])
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tokens").load(folder).select("path", "content")
+    files = spark.read.schema(SHARDS).parquet(folder)
     return files.mapInArrow(read, "shard string, number long, key long, n_tokens long, ids binary")
 
 
@@ -307,6 +301,4 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         tokenizer = file.read()
     docs, target = read_table(spark, folder, "documents"), fresh_path(spark, "tokens")
     write_tokens(docs, tokenizer, target)
-    if docs.isEmpty():
-        return spark.createDataFrame([], "doc_id long, start long, n_tokens long, ids_crc32 long, shard string")
     return token_index(spark, target)

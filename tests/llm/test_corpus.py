@@ -1,9 +1,13 @@
 """The corpus operators on small rows, made up for the tests, with odd ones among them."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
+from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -88,21 +92,38 @@ def _bytes(text):
     return data, np.array([0, len(data)])
 
 
-def test_language_model_chances_add_up_to_one(spark):
-    # Scores of all words that can follow "a", known and not, from three small training texts.
-    train = [(k, t, True) for k, t in enumerate(("a b a c", "a b", "c"))]
-    ask = [(10 + k, f"a {w}", False) for k, w in enumerate(("a", "b", "c", "unseen"))] + [(20, "a", False), (21, None, False)]
-    docs = spark.createDataFrame(train + ask, "doc_id long, text string, trained boolean")
-    rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("trained"), prior=2.0).collect()}
-    assert rows[10].train_tokens == 10 and rows[13].n_known == 2 and rows[21].n_tokens == 1
-    seen, known, prior = 10, 4, 2.0
-    unigram = {w: (c + 0.5) / (seen + 0.5 * (known + 1)) for w, c in {"a": 3, "b": 2, "c": 2, "end": 3, "unseen": 0}.items()}
-    after = {"a": {"b": 2, "c": 1}, "b": {"a": 1, "end": 1}, "c": {"end": 2}, "unseen": {}}
-    total = {"a": 3, "b": 2, "c": 2, "unseen": 0}
-    chance = lambda w, h: (after[h].get(w, 0) + prior * unigram[w]) / (total[h] + prior)
-    assert sum(chance(w, "a") for w in unigram) == pytest.approx(1)
-    for k, w in enumerate(("a", "b", "c", "unseen")):
-        assert 10 ** rows[10 + k].score == pytest.approx(unigram["a"] * chance(w, "a") * chance("end", w))
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_against_plain_counts(spark, order):
+    """Scores of made-up texts by counts of all n-grams; after any words the chances of all next ones add up to one."""
+    train = ["a b a c", "a b", "c", "a b a b a", "A B a c a", None]
+    ask = ["a b a", "a b a unseen a b a c", "unseen unseen", "", None, "b a b a b", "c a"]
+    docs = spark.createDataFrame([(k, t, k < len(train), "x") for k, t in enumerate(train + ask)], "doc_id long, text string, trained boolean, score string")
+    words = [[*(t or "").lower().split(), "end"] for t in train + ask]
+    counts = Counter(tuple(x[k : k + n]) for x in words[: len(train)] for n in range(1, order + 1) for k in range(len(x) - n + 1))
+    seen, known, prior = sum(n for x, n in counts.items() if len(x) == 1), sum(len(x) == 1 for x in counts), 2.0
+
+    def chance(word, history):
+        if not history:
+            return (counts[word,] + 0.5) / (seen + 0.5 * (known + 1))
+        return (counts[*history, word] + prior * chance(word, history[1:])) / (counts[history] + prior)
+
+    for history in ((), ("a",), ("b", "a"), ("unseen", "a")):
+        assert sum(chance(w, history[-order + 1 :] if order > 1 else ()) for w in ("a", "b", "c", "end", "unseen")) == pytest.approx(1)
+    rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("trained"), prior=prior, order=order).collect()}
+    for k, tokens in enumerate(words):
+        want = sum(math.log10(chance(w, tuple(tokens[max(0, at - order + 1) : at]))) for at, w in enumerate(tokens))
+        assert rows[k].score == pytest.approx(want) and (rows[k].n_tokens, rows[k].train_tokens) == (len(tokens), seen)
+        assert rows[k].n_known == sum(counts[w,] > 0 for w in tokens)
+    assert language_model.score_texts(docs.limit(0), F.col("trained")).isEmpty()
+
+
+def test_language_model_sends_no_empty_rows():
+    """However many blocks there are, a batch sends no more rows than it has n-grams."""
+    table = pa.table({"text": ["a b c d e", "a b c"], "trained": [True, False]})
+    batch = language_model.Batch(table, 3)
+    for bits in (2, 8, 20):
+        sent = batch.requests(7, bits)
+        assert 0 < sent.num_rows <= len(batch.keys) and sum(len(x.as_py()) for x in sent.column("keys")) == 6 * len(batch.keys)
 
 
 def test_contamination(spark, odd):
@@ -262,6 +283,11 @@ def test_chat_round_trip(spark):
     for row in chat.read_conversations(formatted).collect():
         assert [(t.role, t.text) for t in row.turns] == [(r or "", x or "") for k, _, r, x in rows if k == row.conv_id]
         assert sum(run.chars for run in row.mask) == len(row.formatted)
+    for row in chat.conversation_digests(formatted).collect():
+        said = "".join(x or "" for k, _, r, x in rows if k == row.conv_id and r == "assistant")
+        assert row.round_trips and (row.loss_chars, row.loss_sha256) == (len(said), sha256(said.encode()).hexdigest())
+    wrong = formatted.withColumn("mask", F.transform("mask", lambda run: run.withField("in_loss", ~run["in_loss"])))
+    assert chat.conversation_digests(wrong).join(chat.conversation_digests(formatted), ["conv_id", "loss_sha256"]).isEmpty()
     assert chat.format_conversations(turns.limit(0)).isEmpty()
 
 
