@@ -13,6 +13,7 @@ the batch builds the part of the automaton that its documents can reach.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil, log2
 
 import numpy as np
@@ -21,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorcheck.llm.text import LOWER, SPACE, column, hash_spans, mix, ragged, slices, spans, sums
-from mirrorcheck.session import checkpointed
 from mirrorcheck.sources.store import read_table
 
 #: Bytes of text in a batch, on average.
@@ -32,6 +32,8 @@ ORDER = 3
 #: How many observations the estimate of the shorter history counts for in a state's successors.
 PRIOR = 500.0
 
+#: Bits by which n-grams are told apart.
+HASH_BITS = 54
 _END = np.uint64(0x2545F4914F6CDD1D)
 _LONGER = np.uint64(1 << 63)
 
@@ -72,45 +74,64 @@ class Batch:
         self.counts = sum(np.bincount(x[x >= 0], trained[x >= 0], len(self.keys)) for x in self.grams).astype(np.int64)
 
     def requests(self, batch: int, bits: int) -> pa.Table:
-        """A row for each block that has some: 48 bits of every n-gram hash, and its count in the batch's training texts."""
+        """A row for each block that has some: the n-gram hashes, and their counts in the batch's training texts."""
         cuts = np.searchsorted(self.keys >> np.uint64(64 - bits), np.arange(2**bits + 1, dtype=np.uint64))
-        short = (self.keys << np.uint64(bits) >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]
         blocks = np.flatnonzero(np.diff(cuts))
-        rows = [(short[a:b].tobytes(), *_packed(self.counts[a:b])) for a, b in zip(cuts[blocks], cuts[blocks + 1])]
+        inside = self.keys << np.uint64(bits) >> np.uint64(bits + 64 - HASH_BITS)
+        rows = [(*_packed_keys(inside[a:b]), *_packed(self.counts[a:b])) for a, b in zip(cuts[blocks], cuts[blocks + 1])]
         columns = [pa.array([batch] * len(rows), pa.int64()), pa.array(blocks, pa.int32()), *(pa.array(x, pa.binary()) for x in zip(*rows))]
-        return pa.Table.from_arrays(columns, ["batch", "block", "keys", "counts", "large"])
+        return pa.Table.from_arrays(columns, ["batch", "block", "keys", "steps", "counts", "large"])
+
+
+def _packed_keys(keys: np.ndarray) -> tuple[bytes, bytes]:
+    """The low 32 bits of ascending keys, which look random, and the small steps between their high bits."""
+    return keys.astype(np.uint32).tobytes(), pa.compress(np.diff(keys >> np.uint64(32), prepend=np.uint64(0)).astype(np.uint32).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked_keys(keys: bytes, steps: bytes) -> np.ndarray:
+    high = np.cumsum(np.frombuffer(pa.decompress(steps, len(keys), "zstd", asbytes=True), np.uint32), dtype=np.uint64)
+    return (high << np.uint64(32)) + np.frombuffer(keys, np.uint32)
 
 
 def _packed(counts: np.ndarray) -> tuple[bytes, bytes]:
-    """One byte for each count; those of 255 or more follow in full."""
-    return np.minimum(counts, 255).astype(np.uint8).tobytes(), counts[counts >= 255].astype(np.int64).tobytes()
+    """One byte for each count, compressed; those of 255 or more follow in full."""
+    return pa.compress(np.minimum(counts, 255).astype(np.uint8).tobytes(), "zstd", asbytes=True), counts[counts >= 255].astype(np.int64).tobytes()
 
 
-def _unpacked(counts: bytes, large: bytes) -> np.ndarray:
-    out = np.frombuffer(counts, np.uint8).astype(np.int64)
+def _unpacked(counts: bytes, large: bytes, size: int) -> np.ndarray:
+    out = np.frombuffer(pa.decompress(counts, size, "zstd", asbytes=True), np.uint8).astype(np.int64)
     out[out == 255] = np.frombuffer(large, np.int64)
     return out
 
 
-def _answers(table: pa.Table, bits: int) -> pa.Table:
-    """Add up a block's counts over all batches and tell each batch those of its own n-grams.
-
-    Every row also carries the number of distinct training words of the block and of their tokens.
-    """
-    keys = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 6) for x in table.column("keys")]
-    sizes = [len(x) for x in keys]
-    wide = np.zeros((sum(sizes), 8), np.uint8)
-    wide[:, :6] = np.concatenate(keys)
-    distinct, which = np.unique(wide.view(np.uint64).ravel(), return_inverse=True)
-    counts = [_unpacked(c.as_py(), x.as_py()) for c, x in zip(table.column("counts"), table.column("large"))]
+def _answers(table: pa.Table) -> pa.Table:
+    """Add up a block's counts over all batches and tell each batch those of its own n-grams."""
+    keys = [_unpacked_keys(k.as_py(), x.as_py()) for k, x in zip(table.column("keys"), table.column("steps"))]
+    sizes = [*map(len, keys)]
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = [_unpacked(c.as_py(), x.as_py(), n) for c, x, n in zip(table.column("counts"), table.column("large"), sizes)]
     totals = np.bincount(which, np.concatenate(counts), len(distinct)).astype(np.int64)
-    of_words = table.column("block")[0].as_py() < 2 ** (bits - 1)
-    known, seen = (int((totals > 0).sum()), int(totals.sum())) if of_words else (0, 0)
     rows = [_packed(totals[part]) for part in np.split(which, np.cumsum(sizes)[:-1])]
-    return pa.Table.from_arrays(
-        [table.column("batch"), table.column("block"), *(pa.array(x, pa.binary()) for x in zip(*rows)), pa.array([known] * len(rows)), pa.array([seen] * len(rows))],
-        ["batch", "block", "counts", "large", "known", "seen"],
-    )
+    return pa.Table.from_arrays([table.column("batch"), table.column("block"), pa.array(sizes), *(pa.array(x, pa.binary()) for x in zip(*rows))], ["batch", "block", "size", "counts", "large"])
+
+
+def _vocabulary(docs: DataFrame) -> tuple[int, int]:
+    """The number of distinct tokens in training texts, and of all."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, total = np.zeros(0, np.uint64), 0
+        for batch in batches:
+            for _, data, offsets in slices(batch):
+                starts, ends, words = spans(~SPACE[data], offsets)
+                known = np.union1d(known, hash_spans(LOWER[data], starts, ends))
+                total += len(starts) + len(words)
+        if total:  # the end token is known, too
+            known = np.append(known, _END)
+            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(np.append(np.zeros(len(known) - 1, np.int64), total))], ["word", "n"])
+
+    words = docs.where("trained").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    known, seen = words.agg(F.count("*"), F.sum("n")).first()
+    return known, seen or 0
 
 
 class Automaton:
@@ -166,12 +187,11 @@ def score_texts(docs: DataFrame, trained: F.Column, key: str = "doc_id", prior:
     def ask(key: tuple, table: pa.Table) -> pa.Table:
         return Batch(table, order).requests(key[0].as_py(), bits)
 
-    def answer(table: pa.Table) -> pa.Table:
-        return _answers(table, bits)
+    known, seen = _vocabulary(docs)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         batch, answers = Batch(table, order), answers.sort_by("block")
-        counts = np.concatenate([_unpacked(c.as_py(), x.as_py()) for c, x in zip(answers.column("counts"), answers.column("large"))])
+        counts = np.concatenate([_unpacked(c.as_py(), x.as_py(), n.as_py()) for c, x, n in zip(answers.column("counts"), answers.column("large"), answers.column("size"))])
         automaton = Automaton(batch, counts, known, seen, prior)
         ends = np.cumsum(batch.sizes)
         scores = [automaton.score(a, b) for a, b in zip((ends - batch.sizes).tolist(), ends.tolist())]
@@ -180,11 +200,8 @@ def score_texts(docs: DataFrame, trained: F.Column, key: str = "doc_id", prior:
         return pa.Table.from_arrays([table.column("key"), pa.array(batch.sizes), pa.array(n_known), pa.array(np.full(len(base), seen)), pa.array(base), pa.array(scores, pa.float64())], names)
 
     names = [key, "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    requests = dealt.groupBy("batch").applyInArrow(ask, "batch long, block int, keys binary, counts binary, large binary")
-    answers = requests.groupBy("block").applyInArrow(answer, "batch long, block int, counts binary, large binary, known long, seen long")
-    answers = checkpointed(answers)
-    each = answers.groupBy("block").agg(F.first("known").alias("known"), F.first("seen").alias("seen"))
-    known, seen = (x or 0 for x in each.agg(F.sum("known"), F.sum("seen")).first())
+    requests = dealt.groupBy("batch").applyInArrow(ask, "batch long, block int, keys binary, steps binary, counts binary, large binary")
+    answers = requests.groupBy("block").applyInArrow(_answers, "batch long, block int, size long, counts binary, large binary")
     return dealt.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(score, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -123,7 +123,7 @@ def test_language_model_sends_no_empty_rows():
     batch = language_model.Batch(table, 3)
     for bits in (2, 8, 20):
         sent = batch.requests(7, bits)
-        assert 0 < sent.num_rows <= len(batch.keys) and sum(len(x.as_py()) for x in sent.column("keys")) == 6 * len(batch.keys)
+        assert 0 < sent.num_rows <= len(batch.keys) and sum(len(x.as_py()) for x in sent.column("keys")) == 4 * len(batch.keys)
 
 
 def test_contamination(spark, odd):
