@@ -25,7 +25,7 @@ from mirrorcheck.llm.text import LOWER, SPACE, column, hash_spans, mix, ragged,
 from mirrorcheck.sources.store import read_table
 
 #: Bytes of text in a batch, on average.
-BATCH_BYTES = 6_000_000
+BATCH_BYTES = 9_000_000
 
 #: Words in the longest n-grams.
 ORDER = 3
