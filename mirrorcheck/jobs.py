@@ -27,6 +27,7 @@ from mirrorcheck.plans import accounts as A
 from mirrorcheck.plans import breakdowns as B
 from mirrorcheck.plans import copies
 from mirrorcheck.plans import digests
+from mirrorcheck.plans import exchange
 from mirrorcheck.plans import faults
 from mirrorcheck.plans import health as H
 from mirrorcheck.plans import migration
@@ -515,6 +516,12 @@ def diff_by_digests(spark: SparkSession, root: str, out: str | None = None) -> D
     return digests.diff_snapshots(spark, f"{out}/source", f"{out}/replica")
 
 
+def exchange_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Stored versions that only the source or only peer 1 has, found by sketches as small as the difference."""
+    i = Inputs(spark, root)
+    return exchange.exchange_versions(i.src(), i.rep())
+
+
 def fault_patterns(spark: SparkSession, root: str) -> DataFrame:
     """Combinations of key prefix, column family and hour in which peer 1 has clearly more faults than in the whole table."""
     i = Inputs(spark, root)
