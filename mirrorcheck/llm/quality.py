@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorcheck.llm.text import SPACE, column, hash_spans, ragged, slices, spans, sums
+from mirrorcheck.llm.text import LOWER, SPACE, column, hash_spans, ragged, slices, spans, sums
 from mirrorcheck.sources.store import read_table
 
 PASSAGE_WORDS = 100
@@ -24,8 +24,10 @@ _KIND = np.zeros(256, np.int64)
 _KIND[97:123], _KIND[65:91], _KIND[48:58], _KIND[SPACE], _KIND[10], _KIND[128:] = 1, 2, 3, 4, 5, 6
 _KIND[list(b".,;:'\"()-?")] = 7
 
-#: Pairs of neighbouring kinds, then repeated words, word length and passage length.
-WIDTH = 64 + 3
+#: Slots that words are hashed to, whatever their case, and their weight beside the other features, which keeps chance words from being learned.
+WORD_SLOTS, WORD_WEIGHT = 64, 0.1
+#: Pairs of neighbouring kinds, then repeated words, word length, passage length and hashed words.
+WIDTH = 64 + 3 + WORD_SLOTS
 
 
 def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +58,9 @@ def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     features[:, 64] = sums(again, held) / per_word
     features[:, 65] = sums((ends - starts).astype(np.float32), held) / per_word / 10
     features[:, 66] = np.log1p(held) / 5
+    slot = (hash_spans(LOWER[data], starts, ends) % np.uint64(WORD_SLOTS)).astype(np.int64)
+    found = np.bincount(np.repeat(np.arange(len(size)) * WORD_SLOTS, held) + slot, minlength=len(size) * WORD_SLOTS)
+    features[:, 67:] = np.sqrt(found.reshape(-1, WORD_SLOTS) / per_word[:, None]) * WORD_WEIGHT
     return features, counts
 
 
@@ -76,9 +81,11 @@ class AttentionModel:
         }
 
     def forward(self, features: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        return self._forward((features - self.mean) / self.scale, counts)
+
+    def _forward(self, x: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         w = self.weights
-        x = (features - self.mean) / self.scale
-        code = np.tanh(x @ w["encode"] + w["shift"])
+        code = np.tanh(x @ w["encode"].astype(np.float32) + w["shift"])
         value, gate = np.tanh(code @ w["value"]), _sigmoid(code @ w["gate"])
         raw = np.exp(np.clip((value * gate) @ w["attend"], -30, 30))
         attention = raw / np.repeat(sums(raw, counts), counts)
@@ -95,16 +102,17 @@ class AttentionModel:
         value, gate = gated * f["gate"] * (1 - f["value"] ** 2), gated * f["value"] * f["gate"] * (1 - f["gate"])
         code = (bag * f["attention"][:, None] + value @ w["value"].T + gate @ w["gate"].T) * (1 - f["code"] ** 2)
         return {
-            "encode": f["x"].T @ code, "shift": code.sum(axis=0), "value": f["code"].T @ value, "gate": f["code"].T @ gate,
+            "encode": f["x"].T @ code.astype(np.float32), "shift": code.sum(axis=0), "value": f["code"].T @ value, "gate": f["code"].T @ gate,
             "attend": logit @ (f["value"] * f["gate"]), "score": error @ f["bag"], "bias": error.sum(keepdims=True),
         }
 
     def fit(self, features: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 300, rate: float = 0.02, decay: float = 1e-4) -> AttentionModel:
         """Learn all weights with Adam over the whole sample at once."""
-        self.mean, self.scale = features.mean(axis=0), features.std(axis=0) + 0.05
+        self.mean, self.scale = features.mean(axis=0), features.std(axis=0) + np.float32(0.05)
+        x = (features - self.mean) / self.scale
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1):
-            for k, g in self.gradients(self.forward(features, counts), counts, labels).items():
+            for k, g in self.gradients(self._forward(x, counts), counts, labels).items():
                 g = g + decay * self.weights[k]
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])

@@ -76,6 +76,15 @@ def test_quality(spark, odd):
     assert quality.score(odd.limit(0), quality.train(docs.limit(0), docs.limit(0))).isEmpty()
 
 
+def test_quality_sees_words(spark):
+    """Two classes of made-up texts whose words have the same letters, lengths and signs."""
+    words = [["tale", "stone", "rat", "now", "saw", "dear"], ["late", "notes", "art", "own", "was", "read"]]
+    rows = [(k, " ".join(random.Random(k).choices(words[k % 2], k=150)), k % 2) for k in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(docs, docs.where("doc_id < 100").select("doc_id", "quality"))
+    assert quality.score(docs.where("doc_id >= 100"), model).join(docs, "doc_id").where("(score > 0.5) != (quality = 1)").isEmpty()
+
+
 def test_fingerprints(odd):
     got = fingerprints.fingerprint(odd.withColumn("other", F.reverse("text")), {"one": "text", "two": "other"}, {"likeness": ("one", "two")})
     rows = {r.doc_id: r for r in got.collect()}
