@@ -78,7 +78,7 @@ class AttentionModel:
             "encode": draw(0, WIDTH**-0.5, (WIDTH, hidden)), "shift": np.zeros(hidden),
             "value": draw(0, hidden**-0.5, (hidden, hidden)), "gate": draw(0, hidden**-0.5, (hidden, hidden)),
             "attend": draw(0, hidden**-0.5, hidden), "score": draw(0, hidden**-0.5, hidden), "bias": np.zeros(1),
-        }
+        }
 
     def forward(self, features: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         return self._forward((features - self.mean) / self.scale, counts)
@@ -104,7 +104,7 @@ class AttentionModel:
         return {
             "encode": f["x"].T @ code.astype(np.float32), "shift": code.sum(axis=0), "value": f["code"].T @ value, "gate": f["code"].T @ gate,
             "attend": logit @ (f["value"] * f["gate"]), "score": error @ f["bag"], "bias": error.sum(keepdims=True),
-        }
+        }
 
     def fit(self, features: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 300, rate: float = 0.02, decay: float = 1e-4) -> AttentionModel:
         """Learn all weights with Adam over the whole sample at once."""
