@@ -22,7 +22,10 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that score as good, by a model of the labelled ones; without any label all stay."""
+    """Keep documents that score as good, by a model of the labelled ones; without any label all stay.
+
+    Null and empty texts are scored as one empty passage.  Repeated rows share their score.
+    """
     scored = quality.score(_whole(docs), quality.train(docs, read_table(spark, sf_dir, "labels")), "row")
     return _columns(scored.where(F.col("score") >= quality.GOOD), docs)
 
@@ -41,13 +44,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that hold no benchmark item of 50 characters or more; shorter ones also occur by chance."""
+    """Keep documents that hold no benchmark item of 50 characters or more; shorter ones also occur by chance.
+
+    Null and empty texts hold none and stay, as do repeated rows.
+    """
     found = contamination.search_items(_whole(docs), read_table(spark, sf_dir, "benchmark"), "row", shortest=contamination.PROOF_CHARS)
     return _columns(found.where(F.size("items") == 0), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as SentencePiece ids with merge-dropout."""
+    """The documents as SentencePiece ids with merge-dropout; null and empty texts have none, repeated rows are cut alike."""
     return pieces.encode(docs, pieces.piece_model()).drop("text")
 
 
