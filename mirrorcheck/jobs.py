@@ -22,7 +22,7 @@ from mirrorcheck.operators import pairs as P
 from mirrorcheck.operators import reports as R
 from mirrorcheck.functions.keys import key_sample
 from mirrorcheck.operators.counts import approx_count_rows as approx_rows
-from mirrorcheck.operators.counts import count_rows, fill_groups, verdict_count_aggs
+from mirrorcheck.operators.counts import count_rows, fill_groups, table_digests, verdict_count_aggs
 from mirrorcheck.plans import accounts as A
 from mirrorcheck.plans import breakdowns as B
 from mirrorcheck.plans import copies
@@ -51,6 +51,8 @@ RANGE_END_MS = 1796083200000
 # When the source was read, and its replica: 2026-12-01 00:00 and 06:00 UTC.
 SOURCE_READ_MS = 1796083200000
 REPLICA_READ_MS = 1796104800000
+# When peer 1 was read again: 2026-12-01 12:00 UTC.
+LATER_READ_MS = 1796126400000
 HOUR_MS = 3_600_000
 # Families kept by the family-filter job.
 FILTER_FAMILIES = ["p", "t"]
@@ -592,6 +594,33 @@ def replica_catchup(spark: SparkSession, root: str) -> DataFrame:
     return copies.replica_catchup(i.src(), i.rep(), i.rep(dump="rep_cells_later"), i.catalog)
 
 
+def fail_back(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Return to the old cluster after a cutover to peer 1: the cells that it holds once it is up to date.
+
+    Deletions on the peer are followed, and writes that never reached it stay.  The columns to put and to
+    delete are written to ``out``.  Raises if they don't turn the source into the cells returned.
+    """
+    i, out = Inputs(spark, root), out or stable_path(spark, "fail-back", root)
+    cells = checkpointed(copies.fail_back(i.src(), i.rep(), i.rep(dump="rep_cells_later")))
+    copies.cell_changes(cells).write.mode("overwrite").parquet(out)
+    held = cells.where(F.col("new").isNotNull()).select(*CELL_KEY, "new.ts", "new.value", (~F.col("old").eqNullSafe(F.col("new"))).alias("changed"))
+    if table_digests(copies.apply_changes(i.src(), spark.read.parquet(out))) != table_digests(held.drop("changed")):
+        raise RuntimeError("the written changes don't bring the source up to date")
+    return held
+
+
+def restore_from_peers(spark: SparkSession, root: str, database: str | None = None, now_ms: int = LATER_READ_MS) -> DataFrame:
+    """Rebuild every store table in a new ``database`` from all peers together, as after the loss of the source.
+
+    Each peer counts by its newest dump alone: peer 1 by the later one.
+    """
+    i, folder = Inputs(spark, root), fresh_path(spark, "restored")
+    again = F.col("peer_id") == DEFAULT_PEER
+    cells = i.rep_all("rep_cells_later").where(again).unionByName(i.rep_all().where(~again))
+    kept = migration.peer_versions(cells, i.catalog, now_ms)
+    return migration.copy_tables(spark, kept, i.catalog, database or folder.rpartition("/")[2].replace("-", "_"), folder)
+
+
 def region_splits(spark: SparkSession, root: str, regions: int = 16) -> DataFrame:
     """Where to split every table of a new cluster, so that its regions hold similar numbers of cells."""
     return migration.region_splits(Inputs(spark, root).src_distinct(), regions)

@@ -64,3 +64,10 @@ def fill_groups(groups: DataFrame, counts: DataFrame, on: Sequence[str], zero_co
         *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) if c in zero_columns else F.col(c)
           for c in counts.columns if c not in on],
     )
+
+
+def table_digests(rows: DataFrame) -> dict[str, tuple]:
+    """Number of rows and a sum of row hashes for each table, whatever the order of rows."""
+    hashes = F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)")
+    sums = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"), F.sum(hashes).alias("hashes"))
+    return {r.table_name: (r.n, r.hashes) for r in sums.collect()}

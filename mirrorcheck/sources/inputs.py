@@ -57,9 +57,9 @@ class Inputs:
         cellsrc.check_peer(self.peers, peer_id)
         return cellsrc.replica_cells(self.raw(dump), self.catalog, peer_id)
 
-    def rep_all(self) -> DataFrame:
+    def rep_all(self, dump: str = "rep_cells") -> DataFrame:
         """Valid replica cells of every registered peer, with ``peer_id``."""
         known = self.peers.select("peer_id").distinct()
-        return cellsrc.replica_cells(self.raw("rep_cells"), self.catalog, None).join(
+        return cellsrc.replica_cells(self.raw(dump), self.catalog, None).join(
             small(known), "peer_id", "left_semi"
         )

@@ -3,7 +3,8 @@
 import pytest
 
 from mirrorcheck import jobs
-from mirrorcheck.plans.copies import repair_replica, replica_catchup, replica_changes
+from mirrorcheck.plans.copies import apply_changes, cell_changes, fail_back, repair_replica, replica_catchup, replica_changes
+from mirrorcheck.plans.migration import peer_versions
 from mirrorcheck.plans.reverify import reverify_nongood
 
 SCHEMA = "table_name string, row_key binary, family string, qualifier binary, ts long, value binary"
@@ -42,6 +43,31 @@ def test_changes_between_dumps(cells):
     assert short(replica_changes(before, after), "qualifier", "change", "ts", "value") == [("r", "back", "PUT", 2, "w"), ("r", "gone", "DELETE", None, None), ("r", "new", "PUT", 4, "n")]
 
 
+def test_fail_back_follows_deletions_and_keeps_writes_that_never_left(cells):
+    old = cells(("r", "unsent", 9, "x"), ("r", "deleted", 9, "x"), ("r", "undone", 5, "x"), ("r", "newer here", 9, "x"), ("r", "newer there", 1, "x"), ("r", "tie", 2, "x"))
+    before = cells(("r", "deleted", 1, "x"), ("r", "undone", 5, "x"), ("r", "newer here", 1, "x"), ("r", "never here", 1, "x"))
+    after = cells(("r", "undone", 4, "w"), ("r", "newer here", 1, "x"), ("r", "newer there", 2, "y"), ("r", "tie", 2, "z"), ("r", "added", 3, "n"))
+    settled = fail_back(old, before, after)
+    want = [("added", 3, "n"), ("newer here", 9, "x"), ("newer there", 2, "y"), ("tie", 2, "x"), ("undone", 4, "w"), ("unsent", 9, "x")]
+    held = apply_changes(old, cell_changes(settled))
+    assert short(held, "qualifier", "ts", "value") == [("r", *w) for w in want]
+    assert short(cell_changes(settled), "qualifier", "change") == [("r", "added", "PUT"), ("r", "deleted", "DELETE"), ("r", "newer there", "PUT"), ("r", "undone", "PUT")]
+    assert cell_changes(fail_back(held, before, after)).isEmpty()
+
+
+def test_listed_changes_lead_from_one_dump_to_the_next(cells):
+    before = cells(("r", "gone", 1, "x"), ("r", "back", 3, "x"), ("r", "same", 1, "x"))
+    after = cells(("r", "back", 2, "w"), ("r", "new", 4, "n"), ("r", "same", 1, "x"))
+    assert short(apply_changes(before, replica_changes(before, after)), "qualifier", "ts", "value") == short(after, "qualifier", "ts", "value")
+
+
+def test_versions_held_by_peers(spark):
+    catalog = spark.createDataFrame([("t", "f", 2, 1)], "table_name string, family string, max_versions int, ttl_seconds long")
+    held = [("1", 9000, b"a"), ("2", 9000, b"b"), ("2", 9000, b"b"), ("3", 9000, b"b"), ("1", 8500, b"c"), ("2", 8400, b"d"), ("3", 7999, b"e")]
+    cells = spark.createDataFrame([(p, "t", b"r", "f", b"q", ts, v) for p, ts, v in held], f"peer_id string, {SCHEMA}")
+    assert sorted((r.ts, bytes(r.value), r.holders) for r in peer_versions(cells, catalog, 9000).collect()) == [(8500, b"c", 1), (9000, b"b", 2)]
+
+
 def test_catchup_counts(spark, cells):
     src = cells(("a", "q", 5, "x"), ("b", "q", 5, "x"), ("c", "q", 5, "x"), ("d", "q", 5, "x"))
     first, later = cells(("b", "q", 4, "x"), ("c", "q", 5, "x"), ("d", "q", 6, "x")), cells(("b", "q", 5, "x"), ("d", "q", 5, "x"))

@@ -10,7 +10,7 @@ import pytest
 from mirrorcheck import jobs
 from mirrorcheck.sql import reference_sql
 
-TABLES = ["src_cells", "rep_cells", "table_families", "peers", "verify_runs", "account_src", "account_rep"]
+TABLES = ["src_cells", "rep_cells", "rep_cells_later", "table_families", "peers", "verify_runs", "account_src", "account_rep"]
 SQL = reference_sql()
 
 
