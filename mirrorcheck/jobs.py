@@ -32,6 +32,7 @@ from mirrorcheck.plans import faults
 from mirrorcheck.plans import health as H
 from mirrorcheck.plans import migration
 from mirrorcheck.plans import reverify as RV
+from mirrorcheck.plans import sketches
 from mirrorcheck.plans import timeline
 from mirrorcheck.plans import runs as RUNS
 from mirrorcheck.plans import verify as V
@@ -524,6 +525,18 @@ def exchange_versions(spark: SparkSession, root: str) -> DataFrame:
     return exchange.exchange_versions(i.src(), i.rep())
 
 
+def sketch_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Estimated rows on each side, and on one side only, for each table and two-byte key prefix.
+
+    Sketches of both sides are written to ``out`` as tables ``source`` and ``replica``, and only they are compared.
+    So they can be kept, merged with those of new cells, and compared again without a scan.
+    """
+    i, out = Inputs(spark, root), out or stable_path(spark, "row-sketches", root)
+    for side, cells in (("source", i.src()), ("replica", i.rep())):
+        sketches.row_sketches(cells).write.mode("overwrite").parquet(f"{out}/{side}")
+    return sketches.compare_sketches(spark.read.parquet(f"{out}/source"), spark.read.parquet(f"{out}/replica"))
+
+
 def fault_patterns(spark: SparkSession, root: str) -> DataFrame:
     """Combinations of key prefix, column family and hour in which peer 1 has clearly more faults than in the whole table."""
     i = Inputs(spark, root)
