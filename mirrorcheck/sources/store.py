@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Catalog-like tables (families, peers, command lines) are broadcast to every
-# task.  They are metadata, but they are still counted before broadcasting;
-# past this many rows the join falls back to a shuffle join.
+# task.  They are metadata, but they are still measured before broadcasting;
+# past this many rows or bytes the join falls back to a shuffle join.
 SMALL_TABLE_ROWS = 100_000
+SMALL_TABLE_BYTES = 64_000_000
 
 
 class Folder(str):
@@ -38,19 +39,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return open_table(spark, root, name, f".{getattr(root, 'kind', 'parquet')}")
 
 
-# Outcome of earlier size checks, per application and plan: the same catalog
-# is checked once, not once per job that joins it.
-_checked: dict[tuple[str, int, int], bool] = {}
+# Outcome of earlier size checks, per application, plan and files: the same catalog
+# is checked once, not once per job that joins it, and again when files are added.
+_checked: dict[tuple, bool] = {}
 
 
-def small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
+def small(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows and ``max_bytes`` bytes as text.
 
-    The check runs a count over the small side only (at most ``max_rows + 1``
-    rows are counted).  A side that turns out larger is returned unmarked,
-    so Spark plans a shuffle join instead.
+    The check reads at most ``max_rows + 1`` rows of the small side.  A side
+    that turns out larger is returned unmarked, so Spark plans a shuffle join instead.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), frozenset(df.inputFiles()), max_rows, max_bytes)
     if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+        length = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), length).first()
+        _checked[key] = rows <= max_rows and (size or 0) <= max_bytes
     return F.broadcast(df) if _checked[key] else df

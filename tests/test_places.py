@@ -8,7 +8,7 @@ from mirrorcheck.operators.reports import write_report
 from mirrorcheck.plans.verify import verify_named_tables, verify_table
 from mirrorcheck.sources.cells import scan_cells
 from mirrorcheck.sources.inputs import Inputs
-from mirrorcheck.sources.store import Folder
+from mirrorcheck.sources.store import Folder, small
 
 TABLES = ["src_cells", "rep_cells", "table_families", "peers"]
 
@@ -58,3 +58,15 @@ def test_report_is_written_only_with_a_path(spark, small_dir, tmp_path):
     counts = sorted(write_report(classified).collect())
     assert counts and sorted(write_report(classified, f"{tmp_path}/report").collect()) == counts
     assert spark.read.parquet(f"{tmp_path}/report").count() == sum(r.bad_rows + r.updated_rows for r in counts)
+
+
+def test_only_small_sides_are_broadcast(spark, tmp_path):
+    """The check looks at rows and bytes, and again once a table has grown."""
+    def marked(**bounds):
+        side = small(spark.read.parquet(f"{tmp_path}/side"), **bounds)
+        return "broadcast" in side._jdf.queryExecution().logical().toString()
+
+    spark.range(10).selectExpr("id", "repeat('x', 1000) AS note").write.parquet(f"{tmp_path}/side")
+    assert marked(max_rows=15) and not marked(max_rows=9) and not marked(max_bytes=9000)
+    spark.range(10).selectExpr("id", "'' AS note").write.mode("append").parquet(f"{tmp_path}/side")
+    assert not marked(max_rows=15) and marked(max_rows=20)
