@@ -9,7 +9,7 @@ ever thinner samples estimate first.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, reduce
 from math import ceil
 
 import pyarrow as pa
@@ -25,6 +25,8 @@ from mirrorcheck.sources.store import small
 SHARE, ROW_CELLS, SAMPLE_CELLS = 1000, 600, 60
 #: Samples halve in size this often.
 SAMPLES = 40
+#: Hashes are kept together by this many of their first bits.
+RANGE_BITS = 10
 
 
 @cache
@@ -39,10 +41,10 @@ def _hashed(number: int, version: int) -> int:
 
 
 def lookup_table(versions: DataFrame, part: Column, row_cells: int) -> DataFrame:
-    """The cells of one table for each ``part`` of the versions: ``part``, ``cell``, ``n``, ``id`` and ``proof``."""
+    """The cells of one table for each ``part`` of the versions, which count as ``n``: ``part``, ``cell``, ``n``, ``id`` and ``proof``."""
     cells = F.array(*(F.pmod(F.xxhash64(F.lit(row), "id"), F.lit(row_cells)) + row * row_cells for row in range(3)))
-    added = versions.select(part.cast("long").alias("part"), F.explode(cells).alias("cell"), "id", F.xxhash64(F.lit(3), "id").alias("proof"))
-    return added.groupBy("part", "cell").agg(F.count("*").alias("n"), F.bit_xor("id").alias("id"), F.bit_xor("proof").alias("proof"))
+    added = versions.select(part.cast("long").alias("part"), F.explode(cells).alias("cell"), "n", "id", F.xxhash64(F.lit(3), "id").alias("proof"))
+    return added.groupBy("part", "cell").agg(F.sum("n").alias("n"), F.bit_xor("id").alias("id"), F.bit_xor("proof").alias("proof"))
 
 
 def peel(table: pa.Table, row_cells: int) -> dict[int, int] | None:
@@ -64,8 +66,14 @@ def peel(table: pa.Table, row_cells: int) -> dict[int, int] | None:
 
 
 def _difference(sides: list[DataFrame], part: Column, row_cells: int) -> DataFrame:
-    signed = [lookup_table(side, part, row_cells).withColumn("n", F.col("n") * sign) for side, sign in zip(sides, (1, -1))]
-    return signed[0].union(signed[1]).groupBy("part", "cell").agg(F.sum("n").alias("n"), F.bit_xor("id").alias("id"), F.bit_xor("proof").alias("proof"))
+    """The first side's tables less the other's."""
+    signed = [side.select("id", F.lit(sign).alias("n")) for side, sign in zip(sides, (1, -1))]
+    return lookup_table(signed[0].union(signed[1]), part, row_cells)
+
+
+def _part(parts: int) -> Column:
+    """Which of ``parts`` equal ranges of hashes a version is in."""
+    return F.shiftrightunsigned(F.shiftrightunsigned("id", 32) * parts, 32)
 
 
 def estimate_difference(sides: list[DataFrame]) -> int:
@@ -90,22 +98,30 @@ def exchange_versions(src: DataFrame, rep: DataFrame, expected: int | None = Non
     """The stored versions that only one side has, with ``side`` ('source' or 'replica'); repeated rows are one version.
 
     Equal to comparing all versions, but for a hash collision of 64 bits.  ``expected`` is the number of
-    differences to start with, by default an estimate.  Tables that can't be peeled are made anew for twice as many.
+    differences to start with, by default an estimate.  A table that can't be peeled is made anew as two.
+
+    Hashes are kept by range, so that each task adds up whole tables and passes on no more than those.
     """
-    cells = [side.select(*CELL_COLUMNS).distinct().withColumn("id", F.xxhash64(F.lit(4), *CELL_COLUMNS)) for side in (src, rep)]
-    sides = [checkpointed(side.select("id")) for side in cells]
+    cells = [side.select(*CELL_COLUMNS, F.xxhash64(F.lit(4), *CELL_COLUMNS).alias("id")) for side in (src, rep)]
+    sides = [checkpointed(side.select("id").distinct().repartition(F.shiftrightunsigned("id", 64 - RANGE_BITS))) for side in cells]
     parts = max(1, ceil((estimate_difference(sides) if expected is None else expected) / SHARE))
 
     def decode(table: pa.Table) -> pa.Table:
         found = peel(table, ROW_CELLS)
         rows = {None: 0} if found is None else found
-        return pa.Table.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.int64())], ["id", "sign"])
+        part = pa.array([table.column("part")[0].as_py()] * len(rows), pa.int64())
+        return pa.Table.from_arrays([part, pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.int64())], ["part", "id", "sign"])
 
+    peeled, left = [], sides
     while True:
-        part = F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(parts))
-        found = checkpointed(_difference(sides, part, ROW_CELLS).groupBy("part").applyInArrow(decode, "id long, sign long"))
-        if found.where("id IS NULL").isEmpty():
+        found = checkpointed(_difference(left, _part(parts), ROW_CELLS).groupBy("part").applyInArrow(decode, "part long, id long, sign long"))
+        peeled.append(found.where("id IS NOT NULL"))
+        again = found.where("id IS NULL").select("part")
+        if again.isEmpty():
             break
+        left = [side.join(small(again), _part(parts) == F.col("part"), "left_semi") for side in left]
         parts *= 2
-    named = [side.join(small(found.where(F.col("sign") == sign).select("id")), "id", "left_semi") for side, sign in zip(cells, (1, -1))]
+    found = reduce(DataFrame.union, peeled)
+    # Only versions that differ are told apart by all their columns.
+    named = [side.join(small(found.where(F.col("sign") == sign).select("id")), "id", "left_semi").distinct() for side, sign in zip(cells, (1, -1))]
     return named[0].select(*CELL_COLUMNS, F.lit("source").alias("side")).union(named[1].select(*CELL_COLUMNS, F.lit("replica")))

@@ -1,9 +1,12 @@
 """Sketches of two sides against their plain difference; all versions are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from mirrorcheck.plans import exchange
+from mirrorcheck.session import checkpointed
 
 
 def versions(spark, first, last):
@@ -25,3 +28,17 @@ def test_estimates(spark):
     assert exchange.estimate_difference([hashed[0], hashed[0]]) == 0
     assert exchange.estimate_difference([hashed[0], hashed[1]]) == pytest.approx(30, abs=30)
     assert 10_000 < exchange.estimate_difference([hashed[0], hashed[2]]) < 40_000
+
+
+def test_only_hashes_are_kept_and_shuffled(spark, monkeypatch):
+    """Whole versions stay where they are read until the difference is known."""
+    plans = []
+
+    def keep(df):
+        plans.append(df._jdf.queryExecution().toString())
+        return checkpointed(df)
+
+    monkeypatch.setattr(exchange, "checkpointed", keep)
+    exchange.exchange_versions(versions(spark, 0, 500), versions(spark, 3, 500))
+    assert any("hashpartitioning(id" in plan for plan in plans)
+    assert not any(re.search(r"hashpartitioning\([^)]*row_key", plan) for plan in plans)
