@@ -48,3 +48,11 @@ def test_surplus_versions_go_before_the_shuffle(spark, small_dir):
     i = Inputs(spark, small_dir)
     text = plan_text(served_versions(i.src(), i.catalog, jobs.SOURCE_READ_MS))
     assert text.count("WindowGroupLimit") >= 2
+
+
+@pytest.mark.parametrize("name", ["verify_replication", "verify_runs_scoped"])
+def test_cells_are_not_shuffled_once_per_run(spark, small_dir, name):
+    """Rows are put together before they are compared within each run's scope."""
+    text = plan_text(getattr(jobs, name)(spark, small_dir))
+    shuffles = [line for line in text.splitlines() if "hashpartitioning(" in line and "row_key" in line]
+    assert shuffles and all("scope" not in line for line in shuffles)
