@@ -12,10 +12,11 @@ that share a key, and the whole ring is the Hamming distance itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,6 +28,8 @@ from mirrorcheck.sources.store import read_table
 BITS = 64
 #: Seed of the shingles' XXH64.
 SEED = 42
+#: Each fingerprint is held against so many before it, in ascending order, of those that share a key.
+NEIGHBOURS = 4
 
 
 def fingerprints(data: np.ndarray, offsets: np.ndarray, words: int) -> np.ndarray:
@@ -97,16 +100,20 @@ def link(found: DataFrame, distance: int) -> DataFrame:
     """Add ``component_id`` to rows of ``id`` and fingerprint ``value``: the smallest id that links within ``distance`` reach.
 
     Equal fingerprints are one candidate.  All that share a key are first held against the least and
-    the greatest of them, which joins large groups of copies by few links.  Then only fingerprints
-    of groups that are still apart are held against each other.
+    the greatest of them and against their neighbours in ascending order.  That joins large groups of
+    near copies by a number of links in proportion to their size.  Then only fingerprints of groups
+    that are still apart are held against each other.
     """
     ring = segments(distance)
     first = checkpointed(found.groupBy("value").agg(F.min("id").alias("first")))
     keys = _keys(first.select("value"), ring)
-    leads = keys.groupBy("bit", "rest").agg(F.min("value").alias("low"), F.max("value").alias("high")).where("low < high")
-    shared = checkpointed(keys.join(leads, ["bit", "rest"]))
-    near = [shared.where(_differ("value", lead) <= distance).select(F.col("value").alias("a"), F.col(lead).alias("b")) for lead in ("low", "high")]
-    groups = components(near[0].union(near[1]).where("a != b"))
+    ordered = Window.partitionBy("bit", "rest").orderBy("value")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leads = {"low": F.first("value").over(whole), "high": F.last("value").over(whole)}
+    leads |= {f"before_{k}": F.lag("value", k).over(ordered) for k in range(1, NEIGHBOURS + 1)}
+    shared = checkpointed(keys.withColumns(leads).where("low < high"))
+    near = [shared.where(_differ("value", lead) <= distance).select(F.col("value").alias("a"), F.col(lead).alias("b")) for lead in leads]
+    groups = components(reduce(DataFrame.union, near).where("a != b"))
     own = groups.select(F.col("a").alias("value"), F.col("b").alias("group"))
     members = shared.select("bit", "rest", "value").join(own, "value", "left").withColumn("group", F.coalesce("group", "value"))
     groups = components(groups.union(_across_groups(members, ring)))

@@ -69,6 +69,28 @@ def test_dense_groups(spark, distance):
     assert {r.id: r.component_id for r in got.collect()} == plain_groups(dict(enumerate(values)), distance)
 
 
+def test_links_of_near_copies(spark, monkeypatch):
+    """Near copies are joined by few links, also where the least and the greatest of each key are far from all of them."""
+    ring, found, across = simhash.segments(4), [], simhash._across_groups
+    centre = random.Random(7).getrandbits(64)
+    flips = [1 << bit for part in ring for bit in part[:4]]
+    near = {centre ^ one ^ other for one in flips for other in flips} | {centre ^ one for one in flips}
+    kept = [simhash.chain(ring, k, 2) % (1 << 64) for k in range(len(ring))]
+    far = {(value & mask | rest) ^ (1 << 63 & ~mask) for value in near for mask in kept for rest in (0, ~mask % (1 << 64))}  # ascending as signed numbers
+
+    def counted(*args):
+        links = across(*args)
+        found.append(links.count())
+        return links
+
+    monkeypatch.setattr(simhash, "_across_groups", counted)
+    values = dict(enumerate(sorted(near | far)))
+    rows = [(k, v - (v >> 63 << 64)) for k, v in values.items()]
+    got = simhash.link(spark.createDataFrame(rows, "id long, value long"), 4)
+    assert {r.id: r.component_id for r in got.collect()} == plain_groups(values, 4)
+    assert found[0] < len(near)
+
+
 def test_components_with_a_hot_centre(spark):
     """A star of 3,000 links, a chain and a pair."""
     links = spark.range(1, 3001).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
